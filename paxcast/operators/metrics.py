@@ -120,3 +120,10 @@ def counts_long(counts: DataFrame, section: str = "count") -> DataFrame:
         F.col("split").alias("name"),
         F.col("n").cast("double").alias("value"),
     )
+
+
+def preview(df: DataFrame, key: str, n: int = 20) -> DataFrame:
+    """The ``n`` rows with the smallest ``key``, ties broken by the other columns so the
+    preview repeats (a top-k: each task keeps its best ``n``, no full sort)."""
+    others = [F.asc_nulls_last(c) for c in df.columns if c != key]
+    return df.orderBy(F.asc(key), *others).limit(n)

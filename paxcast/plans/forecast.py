@@ -163,9 +163,10 @@ def model_input(prepared: PreparedInputs, df: DataFrame, extra: list[str]) -> Da
     Rows whose scheduled time did not parse are left out: hour and month are inputs.
     """
     assembled = scoring_chain(prepared).transform(features.schedulable(df))
-    return assembled.select(
+    rows = assembled.select(
         *extra, "features", F.col(preset.LABEL).cast("double").alias(preset.LABEL)
     )
+    return models.spread_for_training(rows, preset.KEY) if preset.KEY in extra else rows
 
 
 def run_forecast(
