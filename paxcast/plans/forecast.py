@@ -136,7 +136,7 @@ def prepare(train_raw: DataFrame, test_raw: DataFrame, config: ForecastConfig) -
         )
         vocab = encoding.vocabulary(base, cats)
         indexer = encoding.fit_indexer(base, cats)
-        needed = encoding.required_bins(max(encoding.vocabulary_size_map(vocab, cats).values()))
+        needed = encoding.required_bins(max(len(labels) for labels in indexer.labelsArray))
         if bins is None:
             bins = [needed]
         elif min(bins) < needed:
