@@ -22,6 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,9 @@ class ForecastConfig:
     seed: int = models.DEFAULT_SEED
     parallelism: int = 4
     vocabulary_source: str = "both"
+    # A category index is split on as a category set only when the smallest fit has at
+    # least this many rows per category; otherwise it enters as its frequency rank.
+    min_rows_per_category: float = 2.0
 
     def resolved_features(self) -> list[str]:
         if self.feature_set is not None:
@@ -90,6 +94,7 @@ class PreparedInputs:
     indexer: object | None
     bins: list[int]
     vocabulary: DataFrame | None
+    continuous: list[str] = field(default_factory=list)  # index inputs fed as plain numbers
 
 
 @dataclass
@@ -136,22 +141,65 @@ def prepare(train_raw: DataFrame, test_raw: DataFrame, config: ForecastConfig) -
         )
         vocab = encoding.vocabulary(base, cats)
         indexer = encoding.fit_indexer(base, cats)
-        needed = encoding.required_bins(max(len(labels) for labels in indexer.labelsArray))
+        sizes = {c: len(labels) for c, labels in zip(cats, indexer.labelsArray)}
+        # MLlib routes categories that a node has no rows of to the high side of a
+        # category-set split, so a category input needs rows for most of its values in
+        # every fit (and at least one per value, NULL/unseen included).  Wider inputs
+        # enter as their frequency rank, an ordered number.
+        smallest_fit = smallest_fitting_set(train)
+        ratio = max(1.0, config.min_rows_per_category)
+        continuous = [c for c in cats if (sizes[c] + 1) * ratio > smallest_fit]
+        needed = encoding.required_bins(max(sizes.values()))
         if bins is None:
             bins = [needed]
         elif min(bins) < needed:
             raise ValueError(
                 f"maxBins {min(bins)} is below {needed}, the largest vocabulary plus one"
             )
+        return PreparedInputs(
+            train, test, feats, cats, indexer, list(bins), vocab,
+            [preset.index_column(c) for c in continuous],
+        )
     if bins is None:
         bins = list(preset.DEFAULT_BINS)
     return PreparedInputs(train, test, feats, cats, indexer, list(bins), vocab)
 
 
+def smallest_fitting_set(train: DataFrame) -> int:
+    """Rows of the smallest set a fit will see: the train split minus its largest fold."""
+    usable = features.schedulable(train.where(F.col("split") == "train"))
+    per_fold = usable.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()
+    if not per_fold:
+        return 0
+    return sum(r.n for r in per_fold) - max(r.n for r in per_fold)
+
+
+RANK_SUFFIX = "_rank"
+
+
+def assembler_inputs(prepared: PreparedInputs) -> list[str]:
+    """Vector inputs in feature order; index inputs fed as numbers use their rank copy."""
+    return [f + RANK_SUFFIX if f in prepared.continuous else f for f in prepared.features]
+
+
+def preparation_stages(prepared: PreparedInputs) -> list:
+    """Fitted stages from featured rows to the ``features`` vector.
+
+    The indexer adds ``<column>_idx`` (nominal metadata: trees split category sets); an
+    ``SQLTransformer`` copies each index that should enter as a plain number to
+    ``<column>_idx_rank``, an expression without that metadata; the assembler packs them.
+    """
+    stages: list = [] if prepared.indexer is None else [prepared.indexer]
+    if prepared.continuous:
+        copies = ", ".join(f"{c} * 1.0 AS {c}{RANK_SUFFIX}" for c in prepared.continuous)
+        stages.append(SQLTransformer(statement=f"SELECT *, {copies} FROM __THIS__"))
+    stages.append(encoding.assembler(assembler_inputs(prepared)))
+    return stages
+
+
 def scoring_chain(prepared: PreparedInputs, regressor_model=None) -> PipelineModel:
-    """Indexer (when categories are used), assembler and, if given, the fitted regressor."""
-    stages = [] if prepared.indexer is None else [prepared.indexer]
-    stages.append(encoding.assembler(prepared.features))
+    """Preparation stages and, if given, the fitted regressor, as one scoring model."""
+    stages = preparation_stages(prepared)
     if regressor_model is not None:
         stages.append(regressor_model)
     return models.fitted_chain(stages)
@@ -269,6 +317,7 @@ def run_report(
         ("parameter", "train_sample", float(config.train_sample)),
         ("parameter", "test_sample", float(config.test_sample)),
         ("parameter", "num_features", float(len(prepared.features))),
+        ("parameter", "num_categories_as_numbers", float(len(prepared.continuous))),
     ]
     size_name = "num_trees" if config.algorithm == "rf" else "max_iter"
     params += [("parameter", size_name, float(v)) for v in config.resolved_sizes()]

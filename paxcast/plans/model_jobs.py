@@ -16,6 +16,7 @@ from paxcast.plans.forecast import (
     ForecastConfig,
     PreparedInputs,
     model_input,
+    preparation_stages,
     prepare,
     run_forecast,
     scoring_chain,
@@ -193,22 +194,19 @@ def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def chained_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain the fitted indexers, the assembler and a forest into one pipeline, fit it on
     the train split's featured rows and score the featured test rows with it."""
-    from paxcast.operators import encoding, features
+    from paxcast.operators import features
 
     config = ForecastConfig(algorithm="rf")
     prepared = _prepared(spark, data_dir, config)
     candidate = models.Candidate(FOREST_TREES, FOREST_DEPTH, prepared.bins[0])
     chain = models.model_chain(
-        [
-            prepared.indexer,
-            encoding.assembler(prepared.features),
-            models.estimator_for("rf", candidate, config.seed),
-        ]
+        preparation_stages(prepared) + [models.estimator_for("rf", candidate, config.seed)]
     )
     train = features.schedulable(prepared.train.where(F.col("split") == "train"))
-    fitted = chain.fit(train.withColumn("label_double", F.col(preset.LABEL).cast("double")).drop(preset.LABEL).withColumnRenamed("label_double", preset.LABEL))
+    train = train.withColumn(preset.LABEL, F.col(preset.LABEL).cast("double"))
+    fitted = chain.fit(models.spread_for_training(train, preset.KEY))
     test = features.schedulable(prepared.test)
-    return fitted.transform(test).select(preset.KEY, F.col(preset.LABEL).cast("int").alias(preset.LABEL), "prediction")
+    return fitted.transform(test).select(preset.KEY, preset.LABEL, "prediction")
 
 
 def _forecast(spark: SparkSession, data_dir: str, config: ForecastConfig):
