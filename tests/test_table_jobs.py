@@ -109,3 +109,13 @@ def test_run_options_edge_cases(spark):
     assert (out["r2"].workflow, out["r2"].n_candidates, out["r2"].n_fits, out["r2"].n_features) == ("rf", 2, 21, 17)
     for bad in ("r3", "r4", "r5", "r6", "r7", "r8", "r9", "r10"):
         assert out[bad].valid is False and out[bad].workflow is None, bad
+
+
+def test_config_from_valid_options():
+    from paxcast.plans.run_options import config_from_options
+
+    # Option texts are made up for the test.
+    cfg = config_from_options({"algorithm": "GBT", "algo_max_iter": "5,10", "algo_max_depth": "2", "num_folds": "3"})
+    assert (cfg.algorithm, cfg.sizes, cfg.depths, cfg.bins, cfg.folds) == ("gbt", [5, 10], [2], [32], 3)
+    cfg = config_from_options({"algorithm": "gbt", "algo_num_trees": "3,3", "train_sample": "0.5"})
+    assert (cfg.algorithm, cfg.sizes, cfg.train_sample, cfg.test_sample) == ("rf", [3, 3], 0.5, 1.0)
