@@ -83,7 +83,9 @@ def regression_metrics(
     if groups:
         spark: SparkSession = df.sparkSession
         frame = spark.createDataFrame([(g,) for g in groups], f"{by} string")
-        agg = frame.join(F.broadcast(agg), by, "left")
+        # Only the listed groups are broadcast (their number is known); the metric rows
+        # stream, so an unexpectedly wide ``by`` column never lands in one broadcast.
+        agg = agg.join(F.broadcast(frame), by, "right")
     return _finish(agg, [by])
 
 

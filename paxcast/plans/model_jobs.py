@@ -236,7 +236,10 @@ def forecast_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_boosted_with_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted workflow on the forest's 17 inputs (category indices included)."""
     config = ForecastConfig(
-        algorithm="gbt", feature_set=list(preset.FOREST_PRESET), parallelism=PARALLELISM
+        algorithm="gbt",
+        feature_set=list(preset.FOREST_PRESET),
+        parallelism=PARALLELISM,
+        category_splits=True,
     )
     return _forecast(spark, data_dir, config).predictions
 

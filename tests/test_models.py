@@ -121,3 +121,27 @@ def test_forecast_rejects_small_bins(spark, small_dir):
 def test_forecast_rejects_label_as_feature():
     with pytest.raises(ValueError):
         ForecastConfig(algorithm="gbt", feature_set=["seats", "label"]).resolved_features()
+
+
+def test_category_indices_enter_as_ranks_by_default(spark, small_dir):
+    from paxcast.plans.forecast import assembler_inputs, prepare
+
+    prepared = prepare(read_train(spark, small_dir), read_test(spark, small_dir), ForecastConfig())
+    index_inputs = [f for f in prepared.features if f.endswith("_idx")]
+    assert len(index_inputs) == 9
+    assert sorted(prepared.continuous) == sorted(index_inputs)
+    assert all(f.endswith("_idx_rank") for f in assembler_inputs(prepared) if "_idx" in f)
+
+
+def test_category_splits_keep_only_indices_with_rows_for_their_values(spark, small_dir):
+    from paxcast.plans.forecast import prepare, smallest_fitting_set
+
+    config = ForecastConfig(category_splits=True)
+    prepared = prepare(read_train(spark, small_dir), read_test(spark, small_dir), config)
+    sizes = dict(zip(prepared.categorical, (len(x) for x in prepared.indexer.labelsArray)))
+    smallest = smallest_fitting_set(prepared.train)
+    for column, size in sizes.items():
+        as_rank = f"{column}_idx" in prepared.continuous
+        assert as_rank == ((size + 1) * config.min_rows_per_category > smallest)
+    # The narrow flight type code set has rows for all its values even at this size.
+    assert "flight_type_idx" not in prepared.continuous
