@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,23 +77,62 @@ def vocabulary_size_map(vocab: DataFrame, columns: Sequence[str]) -> dict[str, i
     return {c: found.get(c, 0) for c in columns}
 
 
-def fit_indexer(df: DataFrame, columns: Sequence[str]) -> StringIndexerModel:
-    """Fit an indexer mapping each column's values to their frequency rank.
+# Most category labels an indexer may hold over all its columns.  The labels travel with
+# the model into every task, and a tree needs a histogram bin per label, so a code set
+# wider than this is not a usable tree input.
+MAX_INDEXED_LABELS = 2_000_000
+
+
+def indexer_from_vocabulary(
+    vocab: DataFrame, columns: Sequence[str], max_labels: int = MAX_INDEXED_LABELS
+) -> PipelineModel:
+    """An indexer mapping each column's values to their index in ``vocab``.
 
-    Same ranking as ``vocabulary``: most frequent first, ties in ascending order of the
-    value; NULL is not counted.  NULL and unseen values get one extra index (the
-    vocabulary size).  Output columns are ``<column>_idx`` and carry nominal metadata, so
-    trees treat them as categories.  The counting is one JVM-side aggregation; the
-    resulting labels live in the model (bounded by the category code sets).
+    The counting already happened in the distributed ``vocabulary`` aggregation; only the
+    ranked labels (bounded by ``max_labels``, checked) are fetched to build the model, one
+    ``StringIndexerModel`` per column chained in a ``PipelineModel``.  NULL and unseen
+    values get one extra index (the vocabulary size).  Output columns are
+    ``<column>_idx`` and carry nominal metadata.
     """
     cols = list(columns)
-    indexer = StringIndexer(
-        inputCols=cols,
-        outputCols=[preset.index_column(c) for c in cols],
-        handleInvalid="keep",
-        stringOrderType="frequencyDesc",
+    rows = (
+        vocab.where(F.col("column_name").isin(cols))
+        .select("column_name", "category", "category_index")
+        .limit(max_labels + 1)
+        .collect()
     )
-    return indexer.fit(df.select(*[F.col(c).cast("string").alias(c) for c in cols]))
+    if len(rows) > max_labels:
+        raise ValueError(
+            f"the vocabularies of {cols} hold more than {max_labels} categories; "
+            "such code sets are too wide to index for a tree"
+        )
+    by_column: dict[str, dict[int, str]] = {c: {} for c in cols}
+    for r in rows:
+        by_column[r.column_name][r.category_index] = r.category
+    stages = [
+        StringIndexerModel.from_labels(
+            [found[i] for i in range(len(found))],
+            inputCol=c,
+            outputCol=preset.index_column(c),
+            handleInvalid="keep",
+        )
+        for c, found in by_column.items()
+    ]
+    return PipelineModel(stages=stages)
+
+
+def indexed_sizes(indexer: PipelineModel) -> list[int]:
+    """Number of labels per indexed column, in column order."""
+    return [len(stage.labels) for stage in indexer.stages]
+
+
+def fit_indexer(df: DataFrame, columns: Sequence[str]) -> PipelineModel:
+    """Fit an indexer mapping each column's values to their frequency rank.
+
+    Same ranking as ``vocabulary`` (most frequent first, ties in ascending code-point
+    order, NULL not counted), computed by that distributed aggregation.
+    """
+    return indexer_from_vocabulary(vocabulary(df, columns), columns)
 
 
 def assembler(features: Sequence[str], output: str = "features") -> VectorAssembler:

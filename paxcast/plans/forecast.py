@@ -142,8 +142,8 @@ def prepare(train_raw: DataFrame, test_raw: DataFrame, config: ForecastConfig) -
             train, test, cats
         )
         vocab = encoding.vocabulary(base, cats)
-        indexer = encoding.fit_indexer(base, cats)
-        sizes = {c: len(labels) for c, labels in zip(cats, indexer.labelsArray)}
+        indexer = encoding.indexer_from_vocabulary(vocab, cats)
+        sizes = dict(zip(cats, encoding.indexed_sizes(indexer)))
         continuous = rank_inputs(train, cats, sizes, config)
         needed = encoding.required_bins(max(sizes.values()))
         if bins is None:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from paxcast.operators import models, sampling
+from paxcast.operators import encoding, models, sampling
 from paxcast.plans.forecast import ForecastConfig, run_forecast
 from paxcast.sources.movements import read_test, read_train
 
@@ -138,7 +138,7 @@ def test_category_splits_keep_only_indices_with_rows_for_their_values(spark, sma
 
     config = ForecastConfig(category_splits=True)
     prepared = prepare(read_train(spark, small_dir), read_test(spark, small_dir), config)
-    sizes = dict(zip(prepared.categorical, (len(x) for x in prepared.indexer.labelsArray)))
+    sizes = dict(zip(prepared.categorical, encoding.indexed_sizes(prepared.indexer)))
     smallest = smallest_fitting_set(prepared.train)
     for column, size in sizes.items():
         as_rank = f"{column}_idx" in prepared.continuous
