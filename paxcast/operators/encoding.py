@@ -77,10 +77,45 @@ def vocabulary_size_map(vocab: DataFrame, columns: Sequence[str]) -> dict[str, i
     return {c: found.get(c, 0) for c in columns}
 
 
-# Most category labels an indexer may hold over all its columns.  The labels travel with
-# the model into every task, and a tree needs a histogram bin per label, so a code set
-# wider than this is not a usable tree input.
-MAX_INDEXED_LABELS = 2_000_000
+# Most category labels an indexer may hold over all its columns.  The labels pass through
+# the driver and travel with the model into every task, and a tree needs a histogram bin
+# per label, so a code set wider than this is not a usable tree input.
+MAX_INDEXED_LABELS = 500_000
+
+# Largest single-column vocabulary (rows) that ``index_by_join`` broadcasts; a wider one is
+# joined by a shuffle instead.
+BROADCAST_VOCABULARY_ROWS = 1_000_000
+
+
+def index_by_join(
+    df: DataFrame,
+    vocab: DataFrame,
+    columns: Sequence[str],
+    broadcast_rows: int = BROADCAST_VOCABULARY_ROWS,
+) -> DataFrame:
+    """Add ``<column>_idx`` (double) to every row: the value's index in ``vocab``.
+
+    NULL and unseen values get the column's vocabulary size.  No label passes through the
+    driver: each column's vocabulary is joined to the rows, by broadcast when its row
+    count (checked first) is at most ``broadcast_rows`` -- a map-side join, the rows are
+    not shuffled -- and by a shuffle join otherwise.  ``vocab`` should be materialized
+    (written or cached): every column's join reads it.
+    """
+    cols = list(columns)
+    sizes = vocabulary_size_map(vocab, cols)
+    out = df
+    for c in cols:
+        cat, idx = f"__category_{c}", f"__index_{c}"
+        side = vocab.where(F.col("column_name") == c).select(
+            F.col("category").alias(cat), F.col("category_index").alias(idx)
+        )
+        if sizes[c] <= broadcast_rows:
+            side = F.broadcast(side)
+        out = out.join(side, F.col(c).cast("string") == F.col(cat), "left")
+        out = out.withColumn(
+            preset.index_column(c), F.coalesce(F.col(idx), F.lit(sizes[c])).cast("double")
+        ).drop(cat, idx)
+    return out
 
 
 def indexer_from_vocabulary(

@@ -415,11 +415,18 @@ CATEGORY_INDEX_SQL = _BOTH_FEATURED + _index_sql(R.CATEGORICAL, "tr", "t.movemen
 
 
 def category_indices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cleaned training row with the vocabulary index of each of the 14 columns."""
+    """Every cleaned training row with the vocabulary index of each of the 14 columns.
+
+    The vocabulary is counted once and written; each column's part is then joined to the
+    rows (broadcast when small), so no label passes through the driver.
+    """
     cols = preset.CATEGORICAL_COLUMNS
-    indexer = encoding.fit_indexer(featured_both(spark, data_dir, cols), cols)
+    vocab = write_and_reload(
+        encoding.vocabulary(featured_both(spark, data_dir, cols), cols),
+        new_run_dir(spark, "vocabulary"),
+    )
     train = features.featurize(cleaning.clean(read_train(spark, data_dir)))
-    indexed = indexer.transform(train.select(preset.KEY, *cols))
+    indexed = encoding.index_by_join(train.select(preset.KEY, *cols), vocab, cols)
     return indexed.select(preset.KEY, *[preset.index_column(c) for c in cols])
 
 

@@ -136,6 +136,38 @@ def test_vocabulary_ranks_by_count_then_code_point(spark):
     assert [r.x_idx for r in indexer.transform(probe).collect()] == [0.0, 1.0, 2.0, 3.0, 3.0]
 
 
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
+def test_index_by_join_matches_the_indexer(spark, broadcast_rows):
+    rows = [("c", "p"), ("c", "q"), ("a", "p"), ("b", None), ("c", "p")]
+    df = spark.createDataFrame(rows, "x string, y string")
+    vocab = encoding.vocabulary(df, ["x", "y"]).cache()
+    probe = spark.createDataFrame(
+        [(1, "c", "q"), (2, "b", "p"), (3, None, None), (4, "zz", "p"), (4, "zz", "p")],
+        "k int, x string, y string",
+    )
+    # Past the bound no broadcast is forced; with Spark's own size threshold off as well,
+    # the joins must run as shuffle joins and give the same indices.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if broadcast_rows == 0:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = encoding.index_by_join(probe, vocab, ["x", "y"], broadcast_rows=broadcast_rows)
+        got = sorted((r.k, r.x_idx, r.y_idx) for r in joined.collect())
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    want = encoding.indexer_from_vocabulary(vocab, ["x", "y"]).transform(probe)
+    assert got == sorted((r.k, r.x_idx, r.y_idx) for r in want.collect())
+    assert got == [(1, 0.0, 1.0), (2, 2.0, 0.0), (3, 3.0, 2.0), (4, 3.0, 0.0), (4, 3.0, 0.0)]
+    assert ("BroadcastHashJoin" in plan) == (broadcast_rows > 0)
+
+
+def test_indexer_rejects_too_many_labels(spark):
+    df = spark.createDataFrame([("a",), ("b",), ("c",)], "x string")
+    with pytest.raises(ValueError, match="too wide"):
+        encoding.indexer_from_vocabulary(encoding.vocabulary(df, ["x"]), ["x"], max_labels=2)
+
+
 def test_vocabulary_compares_verbatim(spark):
     df = spark.createDataFrame([("É",), ("É",), ("e",), ("E",), ("E ",)], "x string")
     vocab = encoding.vocabulary(df, ["x"]).orderBy("category_index").collect()
