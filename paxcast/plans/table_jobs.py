@@ -395,6 +395,35 @@ def train_only_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocab.select("column_name", "category", "category_index")
 
 
+VOCABULARY_DRIFT_SQL = (
+    _BOTH_FEATURED
+    + ", te_s AS ("
+    + R.stacked("te_x", R.FOREST_CATEGORICAL)
+    + "), tr_s AS ("
+    + R.stacked("tr", R.FOREST_CATEGORICAL)
+    + ") SELECT column_name, category, CAST(count(*) AS BIGINT) AS n_test FROM te_s"
+    " WHERE NOT EXISTS (SELECT 1 FROM tr_s WHERE tr_s.column_name = te_s.column_name"
+    " AND tr_s.category = te_s.category) GROUP BY column_name, category"
+)
+
+
+def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-feed categories that no cleaned training row has: ``(column_name, category, n_test)``.
+
+    Over the forest's 9 categorical inputs.  These are the values that a vocabulary built
+    from the training feed alone maps to the extra (unseen) index, with how many cleaned
+    test rows carry each.  Both sides are counted per ``(column_name, category)`` first
+    (map-side partial aggregation, so a hot value costs one row per task), and the anti
+    join then sees each key at most once per side.
+    """
+    cols = preset.FOREST_CATEGORICAL
+    train = features.featurize(cleaning.clean(read_train(spark, data_dir)))
+    test = features.featurize(cleaning.clean(read_test(spark, data_dir)))
+    seen = encoding.category_counts(train, cols).select("column_name", "category")
+    arriving = encoding.category_counts(test, cols).withColumnRenamed("n", "n_test")
+    return arriving.join(seen, ["column_name", "category"], "left_anti")
+
+
 def _index_sql(columns: list[str], source_cte: str, select_prefix: str, extra_where: str = "") -> str:
     joins, outs = [], []
     for i, c in enumerate(columns):

@@ -35,6 +35,7 @@ CASES = [
     (J.stacked_categories, J.CATEGORY_UNION_SQL),
     (J.category_vocabulary, J.VOCABULARY_SQL),
     (J.train_only_vocabulary, J.TRAIN_VOCABULARY_SQL),
+    (J.vocabulary_drift, J.VOCABULARY_DRIFT_SQL),
     (J.category_indices, J.CATEGORY_INDEX_SQL),
     (J.forest_vectors, J.FOREST_VECTORS_SQL),
     (J.bins_needed, J.MAX_BINS_SQL),
