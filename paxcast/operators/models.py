@@ -152,6 +152,28 @@ def _score_fit(
     return FoldScore(position, candidate, fold, int(row["n"]), rmse)
 
 
+# Rows of model input per partition that a fit may hold (about 200 MB of 17-input rows).
+FIT_ROWS_PER_PARTITION = 1_000_000
+
+
+def fit_partitions(
+    df: DataFrame, concurrent: int, rows_per_partition: int = FIT_ROWS_PER_PARTITION
+) -> int:
+    """Input partitions for each of ``concurrent`` simultaneous fits over ``df``.
+
+    Every tree level of a fit is a Spark job with one task per input partition, so
+    concurrent fits over a small input pay mostly task overhead.  Each fit gets enough
+    partitions to keep the cluster's cores busy together with the other fits, and at
+    least one per ``rows_per_partition`` rows, never more than ``df`` already has (the
+    input is only coalesced, never shuffled).  Costs one count of ``df``.
+    """
+    current = df.rdd.getNumPartitions()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    by_cores = -(-cores // max(1, concurrent))
+    by_size = -(-df.count() // rows_per_partition)
+    return max(1, min(current, max(by_cores, by_size)))
+
+
 def fold_scores(
     make: Callable[[Candidate], object],
     grid: Sequence[Candidate],
@@ -164,11 +186,16 @@ def fold_scores(
     """Held-out RMSE of every candidate on every fold: fit on the other folds, score this one.
 
     Each (candidate, fold) pair is one fit plus one aggregate job; only the two resulting
-    numbers come back to the driver.  ``data`` should be a materialized (written or cached)
-    input, as every fit reads it.
+    numbers come back to the driver.  The fits share the cores, so each reads the input
+    in fewer, larger partitions (``fit_partitions``).  ``data`` should be a materialized
+    (written or cached) input, as every fit reads it.
     """
     tasks = [(i, c, f) for i, c in enumerate(grid) for f in range(k)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    concurrent = max(1, min(parallelism, len(tasks)))
+    parts = fit_partitions(data, concurrent)
+    if parts < data.rdd.getNumPartitions():
+        data = data.coalesce(parts)
+    with ThreadPoolExecutor(max_workers=concurrent) as pool:
         return list(
             pool.map(lambda t: _score_fit(make, data, t[0], t[1], t[2], fold_col, label), tasks)
         )
