@@ -3,8 +3,10 @@
 Vocabularies are computed as distributed aggregates: the categorical columns are stacked
 into ``(column_name, category)`` pairs, counted with a map-side partial aggregation (so a
 hot category costs one partial row per task, not a skewed shuffle), and ranked within each
-column by descending count, ties by ascending code point.  Category code sets are bounded
-(they do not grow with the data), so each column's ranked vocabulary is small.  Model
+column by descending count, ties by ascending code point.  The ranking never gathers a
+column's vocabulary into one task: the counts are range-sorted over all tasks, written to
+the shared folder with their global sort position, and renumbered per column from a small
+table of per-partition offsets.  Model
 inputs are indexed by a fitted ``StringIndexerModel``: MLlib's trees recognise a category
 only by the nominal metadata that the indexer attaches.
 """
@@ -19,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paxcast import preset
+from paxcast import preset, storage
 
 # HLL sketch precision for distinct-count estimates: 2^14 registers, ~0.8% standard error,
 # exact counts while a column has few values.
@@ -54,15 +56,58 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Frequency-ranked vocabulary: ``(column_name, category, category_index, n)``.
+    """Frequency-ranked vocabulary: ``(column_name, category, n, category_index)``.
 
     Index 0 is the most frequent value; ties go to the smaller value in code-point order
     (Spark compares strings by their UTF-8 bytes, which orders by code point).  NULL is
-    not a category.
+    not a category.  The counts are written once to the shared folder (see
+    ``rank_counts``), so the result is materialized.
     """
-    ranking = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("category"))
-    counts = category_counts(df, columns)
-    return counts.withColumn("category_index", (F.row_number().over(ranking) - 1).cast("int"))
+    return rank_counts(category_counts(df, columns))
+
+
+def rank_counts(counts: DataFrame) -> DataFrame:
+    """Number ``(column_name, category, n)`` rows 0, 1, ... per column by (n desc, category).
+
+    Equal to ``row_number() - 1`` over a window partitioned by ``column_name``, without
+    putting a column's whole vocabulary into one task.  The rows are range-partitioned and
+    sorted over ``(column_name, n desc, category)``, so every column's rows are a run of
+    consecutive partitions, and each row stores ``monotonically_increasing_id`` -- the
+    partition index in the upper bits, the position within the sorted partition in the
+    lower.  The sorted rows are written to the shared folder, so every later read sees
+    the same numbering, also after a lost executor.  A row's index is the number of the
+    column's rows in earlier partitions plus its position among the column's rows in its
+    own partition.  The offsets table has one row per (partition, column) pair that holds
+    rows; as each column is one run of partitions, that is at most the number of columns
+    plus the number of partitions, so it is broadcast.
+    """
+    spark = counts.sparkSession
+    order = [F.col("column_name"), F.desc("n"), F.asc("category")]
+    ordered = (
+        counts.select("column_name", "category", "n")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("__position", F.monotonically_increasing_id())
+    )
+    stored = storage.write_and_reload(ordered, storage.new_run_dir(spark, "vocabulary"))
+    part = F.shiftright(F.col("__position"), 33)
+    runs = stored.groupBy("column_name", part.alias("__part")).agg(
+        F.count(F.lit(1)).alias("__size"), F.min("__position").alias("__first")
+    )
+    before = Window.partitionBy("column_name").orderBy("__part").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = runs.select(
+        "column_name",
+        "__part",
+        "__first",
+        F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__start"),
+    )
+    numbered = stored.withColumn("__part", part).join(
+        F.broadcast(offsets), ["column_name", "__part"]
+    )
+    index = F.col("__start") + F.col("__position") - F.col("__first")
+    return numbered.select("column_name", "category", "n", index.cast("int").alias("category_index"))
 
 
 def vocabulary_sizes(vocab: DataFrame) -> DataFrame:

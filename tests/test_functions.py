@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from paxcast import preset
@@ -159,7 +160,11 @@ def test_index_by_join_matches_the_indexer(spark, broadcast_rows):
     want = encoding.indexer_from_vocabulary(vocab, ["x", "y"]).transform(probe)
     assert got == sorted((r.k, r.x_idx, r.y_idx) for r in want.collect())
     assert got == [(1, 0.0, 1.0), (2, 2.0, 0.0), (3, 3.0, 2.0), (4, 3.0, 0.0), (4, 3.0, 0.0)]
-    assert ("BroadcastHashJoin" in plan) == (broadcast_rows > 0)
+    # The vocabulary's own numbering broadcasts a small offsets table; only the joins of
+    # rows to the vocabulary (keyed on the __category_ columns) are checked here.
+    category_joins = [line for line in plan.splitlines() if "Join" in line and "__category_" in line]
+    assert len(category_joins) >= 2
+    assert all(("BroadcastHashJoin" in line) == (broadcast_rows > 0) for line in category_joins)
 
 
 def test_indexer_rejects_too_many_labels(spark):
@@ -168,6 +173,33 @@ def test_indexer_rejects_too_many_labels(spark):
         encoding.indexer_from_vocabulary(encoding.vocabulary(df, ["x"]), ["x"], max_labels=2)
 
 
+@pytest.mark.parametrize("partitions", ["1", "7", "64"])
+def test_rank_counts_equals_window_numbering(spark, partitions):
+    # Columns of very different widths, many tied counts and a one-value column, so that
+    # columns start and end inside partitions and some partitions hold several columns.
+    ids = spark.range(5000)
+    counts = encoding.category_counts(
+        ids.select(
+            (F.col("id") % 997).cast("string").alias("wide"),
+            (F.col("id") % 3).cast("string").alias("narrow"),
+            F.lit("only").alias("single"),
+            F.when(F.col("id") % 5 == 0, F.lit(None)).otherwise(F.col("id") % 41).cast("string").alias("gappy"),
+        ),
+        ["wide", "narrow", "single", "gappy"],
+    )
+    brute = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("category"))
+    want = counts.withColumn("category_index", (F.row_number().over(brute) - 1).cast("int"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = encoding.rank_counts(counts)
+        rows = sorted(tuple(r) for r in got.select("column_name", "category", "n", "category_index").collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert rows == sorted(tuple(r) for r in want.select("column_name", "category", "n", "category_index").collect())
+    assert len(rows) == 997 + 3 + 1 + 41
+
+
 def test_vocabulary_compares_verbatim(spark):
     df = spark.createDataFrame([("É",), ("É",), ("e",), ("E",), ("E ",)], "x string")
     vocab = encoding.vocabulary(df, ["x"]).orderBy("category_index").collect()
