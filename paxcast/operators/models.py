@@ -94,18 +94,21 @@ def estimator_for(algorithm: str, candidate: Candidate, seed: int = DEFAULT_SEED
     raise ValueError(f"unknown algorithm {algorithm!r}; expected 'rf' or 'gbt'")
 
 
-def spread_for_training(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a small model input over at least the cluster's default parallelism.
+def spread_for_training(df: DataFrame) -> DataFrame:
+    """Spread a small model input over at least the cluster's default parallelism.
 
     MLlib aggregates tree histograms per input partition and splits nodes on as many
     reducers, so a one-file input would train on a single core.  Inputs that already have
-    enough partitions are left as they are (no extra shuffle).  Partitioning by the row
-    key is deterministic, so a retried task rebuilds the same partition.
+    enough partitions are left as they are (no extra shuffle).  Rows are dealt round-robin
+    rather than hashed on the movement id: a repeated id (one id may hold a large share of
+    the rows) would otherwise fill one partition.  Spark sorts each task's rows before
+    dealing them (``spark.sql.execution.sortBeforeRepartition``), so a retried task
+    rebuilds the same partition.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, key)
+    return df.repartition(target)
 
 
 def model_chain(stages: Sequence[Transformer]) -> Pipeline:

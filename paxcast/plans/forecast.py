@@ -230,7 +230,7 @@ def model_input(prepared: PreparedInputs, df: DataFrame, extra: list[str]) -> Da
     rows = assembled.select(
         *extra, "features", F.col(preset.LABEL).cast("double").alias(preset.LABEL)
     )
-    return models.spread_for_training(rows, preset.KEY) if preset.KEY in extra else rows
+    return models.spread_for_training(rows)
 
 
 def run_forecast(

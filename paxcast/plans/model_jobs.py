@@ -204,7 +204,7 @@ def chained_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     train = features.schedulable(prepared.train.where(F.col("split") == "train"))
     train = train.withColumn(preset.LABEL, F.col(preset.LABEL).cast("double"))
-    fitted = chain.fit(models.spread_for_training(train, preset.KEY))
+    fitted = chain.fit(models.spread_for_training(train))
     test = features.schedulable(prepared.test)
     return fitted.transform(test).select(preset.KEY, preset.LABEL, "prediction")
 

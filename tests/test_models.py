@@ -145,3 +145,17 @@ def test_category_splits_keep_only_indices_with_rows_for_their_values(spark, sma
         assert as_rank == ((size + 1) * config.min_rows_per_category > smallest)
     # The narrow flight type code set has rows for all its values even at this size.
     assert "flight_type_idx" not in prepared.continuous
+
+
+def test_spread_for_training_balances_a_repeated_id(spark):
+    # 400 of 1000 rows share one movement id; every partition still gets an even share.
+    ids = spark.range(1000).select(
+        F.when(F.col("id") < 400, F.lit(7)).otherwise(F.col("id")).alias("movement_id"),
+        F.col("id").cast("double").alias("label"),
+    ).coalesce(1)
+    spread = models.spread_for_training(ids)
+    target = spark.sparkContext.defaultParallelism
+    sizes = spread.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert spread.rdd.getNumPartitions() == target
+    assert sum(r["count"] for r in sizes) == 1000
+    assert max(r["count"] for r in sizes) <= -(-1000 // target) + 1
