@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -110,8 +110,9 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return index.join(bases, "part").withColumn("start", F.col("start") + F.col("base")).drop("base")
 
 
-def read_token_records(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
-    """Read every record back: its id, ``start``, ``n_tokens`` and ``ids``, with checksums verified."""
+def _read_records(index: DataFrame, path: str, describe: Callable[[list[np.ndarray]], pa.Array], column: str) -> DataFrame:
+    """The index's records, one file after another, with what ``describe`` makes of their ids."""
+    name, kind = column.split()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = _open_folder(f"{path}/records")
@@ -125,13 +126,29 @@ def read_token_records(spark: SparkSession, path: str, id_col: str = "doc_id") -
                     if stream.tell() != offset:
                         stream.seek(offset)
                     payload = read_frame(stream)
-                    found.append(np.frombuffer(payload, f"<u{payload[0]}", offset=1).astype(np.int32))
-                lengths = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.concatenate(found)))
+                    found.append(np.frombuffer(payload, f"<u{payload[0]}", offset=1))
                 kept = [batch.column(c) for c in ("id", "start", "n_tokens")]
-                yield pa.RecordBatch.from_arrays([*kept, ids], [id_col, "start", "n_tokens", "ids"])
+                yield pa.RecordBatch.from_arrays([*kept, describe(found)], ["id", "start", "n_tokens", name])
 
-    index = read_index(spark, path)
     id_type = index.schema["id"].dataType.simpleString()
     by_file = index.repartition("part").sortWithinPartitions("part", "offset")
-    return by_file.mapInArrow(run, f"{id_col} {id_type}, start long, n_tokens long, ids array<int>")
+    return by_file.mapInArrow(run, f"id {id_type}, start long, n_tokens long, {name} {kind}")
+
+
+def read_token_records(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
+    """Every record: its id, ``start``, ``n_tokens`` and ``ids``, with checksums verified."""
+
+    def lists(found: list[np.ndarray]) -> pa.Array:
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype(np.int32)))
+
+    return _read_records(read_index(spark, path), path, lists, "ids array<int>").withColumnRenamed("id", id_col)
+
+
+def record_checksums(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
+    """Every record read back as its id, ``start``, ``n_tokens`` and ``ids_crc32``, over ids of four bytes each."""
+
+    def checksums(found: list[np.ndarray]) -> pa.Array:
+        return pa.array([zlib.crc32(ids.astype("<u4").tobytes()) for ids in found], pa.int64())
+
+    return _read_records(read_index(spark, path), path, checksums, "ids_crc32 long").withColumnRenamed("id", id_col)
