@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 
-KEPT_PIECES = 400_000
+KEPT_PIECES = 1_000_000
 CUT = re.compile(r"(?<=\S)(?= \S)")
 
 
