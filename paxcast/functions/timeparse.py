@@ -17,9 +17,9 @@ _SECONDS = r"(?::([0-5][0-9]))"
 
 # Whole-text patterns: minutes only, or minutes with optional seconds.
 PATTERNS = {
-    "never": "^" + _DATE + " " + _CLOCK + "$",
-    "optional": "^" + _DATE + " " + _CLOCK + _SECONDS + "?$",
-    "required": "^" + _DATE + " " + _CLOCK + _SECONDS + "$",
+    "never": "^" + _DATE + " " + _CLOCK + r"\z",
+    "optional": "^" + _DATE + " " + _CLOCK + _SECONDS + r"?\z",
+    "required": "^" + _DATE + " " + _CLOCK + _SECONDS + r"\z",
 }
 
 _SECONDS_PER_DAY = 86400

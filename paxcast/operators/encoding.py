@@ -7,16 +7,16 @@ column by descending count, ties by ascending code point.  The ranking never gat
 column's vocabulary into one task: the counts are range-sorted over all tasks, written to
 the shared folder with their global sort position, and renumbered per column from a small
 table of per-partition offsets.  Model
-inputs are indexed by a fitted ``StringIndexerModel``: MLlib's trees recognise a category
-only by the nominal metadata that the indexer attaches.
+inputs are indexed by joining that table to the rows; MLlib's trees recognise a category only
+by nominal metadata, which the indexer attaches where it is asked to.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml import Transformer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,13 +122,8 @@ def vocabulary_size_map(vocab: DataFrame, columns: Sequence[str]) -> dict[str, i
     return {c: found.get(c, 0) for c in columns}
 
 
-# Most category labels an indexer may hold over all its columns.  The labels pass through
-# the driver and travel with the model into every task, and a tree needs a histogram bin
-# per label, so a code set wider than this is not a usable tree input.
-MAX_INDEXED_LABELS = 500_000
-
-# Largest single-column vocabulary (rows) that ``index_by_join`` broadcasts; a wider one is
-# joined by a shuffle instead.
+# Vocabulary rows that ``index_by_join`` broadcasts over all columns together; the columns
+# beyond are joined by a shuffle instead.
 BROADCAST_VOCABULARY_ROWS = 1_000_000
 
 
@@ -142,20 +137,21 @@ def index_by_join(
 
     NULL and unseen values get the column's vocabulary size.  No label passes through the
     driver: each column's vocabulary is joined to the rows, by broadcast when its row
-    count (checked first) is at most ``broadcast_rows`` -- a map-side join, the rows are
-    not shuffled -- and by a shuffle join otherwise.  ``vocab`` should be materialized
+    count (checked first) and those of the columns broadcast before it are at most
+    ``broadcast_rows`` together -- a map-side join, the rows are not shuffled -- and by a
+    shuffle join otherwise.  ``vocab`` should be materialized
     (written or cached): every column's join reads it.
     """
     cols = list(columns)
     sizes = vocabulary_size_map(vocab, cols)
-    out = df
+    out, sent = df, 0
     for c in cols:
         cat, idx = f"__category_{c}", f"__index_{c}"
         side = vocab.where(F.col("column_name") == c).select(
             F.col("category").alias(cat), F.col("category_index").alias(idx)
         )
-        if sizes[c] <= broadcast_rows:
-            side = F.broadcast(side)
+        if sent + sizes[c] <= broadcast_rows:
+            side, sent = F.broadcast(side), sent + sizes[c]
         out = out.join(side, F.col(c).cast("string") == F.col(cat), "left")
         out = out.withColumn(
             preset.index_column(c), F.coalesce(F.col(idx), F.lit(sizes[c])).cast("double")
@@ -163,56 +159,37 @@ def index_by_join(
     return out
 
 
-def indexer_from_vocabulary(
-    vocab: DataFrame, columns: Sequence[str], max_labels: int = MAX_INDEXED_LABELS
-) -> PipelineModel:
-    """An indexer mapping each column's values to their index in ``vocab``.
+class VocabularyIndexer(Transformer):
+    """Pipeline stage that adds ``<column>_idx``: each value's index in a written vocabulary.
 
-    The counting already happened in the distributed ``vocabulary`` aggregation; only the
-    ranked labels (bounded by ``max_labels``, checked) are fetched to build the model, one
-    ``StringIndexerModel`` per column chained in a ``PipelineModel``.  NULL and unseen
-    values get one extra index (the vocabulary size).  Output columns are
-    ``<column>_idx`` and carry nominal metadata.
+    NULL and unseen values get one extra index (the vocabulary size).  The vocabulary is
+    joined to the rows (``index_by_join``), so its labels never reach the driver and their
+    number has no limit.  The indices of ``sets`` carry nominal metadata: MLlib's trees split
+    them as category sets, all others as ordered ranks.  Scores streams as well as tables.
     """
-    cols = list(columns)
-    rows = (
-        vocab.where(F.col("column_name").isin(cols))
-        .select("column_name", "category", "category_index")
-        .limit(max_labels + 1)
-        .collect()
-    )
-    if len(rows) > max_labels:
-        raise ValueError(
-            f"the vocabularies of {cols} hold more than {max_labels} categories; "
-            "such code sets are too wide to index for a tree"
-        )
-    by_column: dict[str, dict[int, str]] = {c: {} for c in cols}
-    for r in rows:
-        by_column[r.column_name][r.category_index] = r.category
-    stages = [
-        StringIndexerModel.from_labels(
-            [found[i] for i in range(len(found))],
-            inputCol=c,
-            outputCol=preset.index_column(c),
-            handleInvalid="keep",
-        )
-        for c, found in by_column.items()
-    ]
-    return PipelineModel(stages=stages)
 
+    def __init__(self, vocab: DataFrame, columns: Sequence[str], sets: Sequence[str] = ()):
+        super().__init__()
+        self.vocabulary, self.columns, self.sets = vocab, list(columns), list(sets)
+        self.sizes = vocabulary_size_map(vocab, self.columns)
 
-def indexed_sizes(indexer: PipelineModel) -> list[int]:
-    """Number of labels per indexed column, in column order."""
-    return [len(stage.labels) for stage in indexer.stages]
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        indexed = index_by_join(dataset, self.vocabulary, self.columns)
+        for column in self.sets:
+            name = preset.index_column(column)
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": self.sizes[column] + 1}}
+            indexed = indexed.withMetadata(name, nominal)
+        return indexed
 
 
-def fit_indexer(df: DataFrame, columns: Sequence[str]) -> PipelineModel:
+def fit_indexer(df: DataFrame, columns: Sequence[str], sets: Sequence[str] = ()) -> VocabularyIndexer:
     """Fit an indexer mapping each column's values to their frequency rank.
 
     Same ranking as ``vocabulary`` (most frequent first, ties in ascending code-point
-    order, NULL not counted), computed by that distributed aggregation.
+    order, NULL not counted); the vocabulary is written once to the shared folder.
     """
-    return indexer_from_vocabulary(vocabulary(df, columns), columns)
+    path = storage.new_run_dir(df.sparkSession, "vocabulary-index")
+    return VocabularyIndexer(storage.write_and_reload(vocabulary(df, columns), path), columns, sets)
 
 
 def assembler(features: Sequence[str], output: str = "features") -> VectorAssembler:

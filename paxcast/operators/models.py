@@ -15,6 +15,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Model, Pipeline, PipelineModel, Transformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,10 @@ from paxcast.operators.metrics import rmse_of
 
 DEFAULT_SEED = 42
 
+# Partitions of every fit's input, in tuning and refit alike.  MLlib gathers histograms from each
+# of them: raise it with the size of the training feed, to about a million rows in each.
+FIT_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -94,21 +100,17 @@ def estimator_for(algorithm: str, candidate: Candidate, seed: int = DEFAULT_SEED
     raise ValueError(f"unknown algorithm {algorithm!r}; expected 'rf' or 'gbt'")
 
 
-def spread_for_training(df: DataFrame) -> DataFrame:
-    """Spread a small model input over at least the cluster's default parallelism.
+def deal_for_fit(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """Deal the rows of a fit into ``partitions`` by a hash of their content, in that order.
 
-    MLlib aggregates tree histograms per input partition and splits nodes on as many
-    reducers, so a one-file input would train on a single core.  Inputs that already have
-    enough partitions are left as they are (no extra shuffle).  Rows are dealt round-robin
-    rather than hashed on the movement id: a repeated id (one id may hold a large share of
-    the rows) would otherwise fill one partition.  Spark sorts each task's rows before
-    dealing them (``spark.sql.execution.sortBeforeRepartition``), so a retried task
-    rebuilds the same partition.
+    A seeded forest draws its samples partition by partition, so the same rows must always
+    meet in the same partitions and order.  Dealt this way a fit depends on neither the files
+    it reads nor the number of cores, and rows that share a movement id spread out.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    vectors = [f.name for f in df.schema.fields if isinstance(f.dataType, VectorUDT)]
+    content = F.xxhash64(*[vector_to_array(F.col(c)) if c in vectors else F.col(c) for c in df.columns])
+    dealt = df.withColumn("__content", content).repartition(partitions, "__content")
+    return dealt.sortWithinPartitions("__content").drop("__content")
 
 
 def model_chain(stages: Sequence[Transformer]) -> Pipeline:
@@ -148,35 +150,13 @@ def _score_fit(
 ) -> FoldScore:
     fitting = data.where(F.col(fold_col) != fold)
     held_out = data.where(F.col(fold_col) == fold)
-    model = make(candidate).fit(fitting)
+    model = make(candidate).fit(deal_for_fit(fitting))
     scored = model.transform(held_out)
     row = scored.agg(F.count(F.lit(1)).alias("n"), rmse_of(scored, label).alias("rmse")).first()
     rmse = None if row["rmse"] is None else float(row["rmse"])
     return FoldScore(position, candidate, fold, int(row["n"]), rmse)
 
 
-# Rows of model input per partition that a fit may hold (about 200 MB of 17-input rows).
-FIT_ROWS_PER_PARTITION = 1_000_000
-
-
-def fit_partitions(
-    df: DataFrame, concurrent: int, rows_per_partition: int = FIT_ROWS_PER_PARTITION
-) -> int:
-    """Input partitions for each of ``concurrent`` simultaneous fits over ``df``.
-
-    Every tree level of a fit is a Spark job with one task per input partition, so
-    concurrent fits over a small input pay mostly task overhead.  Each fit gets enough
-    partitions to keep the cluster's cores busy together with the other fits, and at
-    least one per ``rows_per_partition`` rows, never more than ``df`` already has (the
-    input is only coalesced, never shuffled).  Costs one count of ``df``.
-    """
-    current = df.rdd.getNumPartitions()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    by_cores = -(-cores // max(1, concurrent))
-    by_size = -(-df.count() // rows_per_partition)
-    return max(1, min(current, max(by_cores, by_size)))
-
-
 def fold_scores(
     make: Callable[[Candidate], object],
     grid: Sequence[Candidate],
@@ -189,15 +169,12 @@ def fold_scores(
     """Held-out RMSE of every candidate on every fold: fit on the other folds, score this one.
 
     Each (candidate, fold) pair is one fit plus one aggregate job; only the two resulting
-    numbers come back to the driver.  The fits share the cores, so each reads the input
-    in fewer, larger partitions (``fit_partitions``).  ``data`` should be a materialized
-    (written or cached) input, as every fit reads it.
+    numbers come back to the driver.  ``parallelism`` is the number of fits at a time and does
+    not change the scores.  ``data`` should be a written input, partitioned by ``fold_col``:
+    every fit reads the folds that it needs.
     """
     tasks = [(i, c, f) for i, c in enumerate(grid) for f in range(k)]
     concurrent = max(1, min(parallelism, len(tasks)))
-    parts = fit_partitions(data, concurrent)
-    if parts < data.rdd.getNumPartitions():
-        data = data.coalesce(parts)
     with ThreadPoolExecutor(max_workers=concurrent) as pool:
         return list(
             pool.map(lambda t: _score_fit(make, data, t[0], t[1], t[2], fold_col, label), tasks)

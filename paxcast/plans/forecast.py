@@ -22,7 +22,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,11 +46,9 @@ class ForecastConfig:
     seed: int = models.DEFAULT_SEED
     parallelism: int = 4
     vocabulary_source: str = "both"
-    # Category indices enter the trees as their frequency rank (an ordered number) unless
-    # ``category_splits`` asks for category-set splits.  Even then an index is split as a
-    # set only when the smallest fit has at least ``min_rows_per_category`` rows per value.
-    category_splits: bool = False
-    min_rows_per_category: float = 2.0
+    # Category columns whose index the trees split as a set of values.  All others enter as
+    # their frequency rank, an ordered number.
+    category_sets: list[str] = field(default_factory=list)
 
     def resolved_features(self) -> list[str]:
         if self.feature_set is not None:
@@ -93,10 +90,9 @@ class PreparedInputs:
     test: DataFrame  # featured test feed rows
     features: list[str]
     categorical: list[str]
-    indexer: object | None
+    indexer: encoding.VocabularyIndexer | None
     bins: list[int]
-    vocabulary: DataFrame | None
-    continuous: list[str] = field(default_factory=list)  # index inputs fed as plain numbers
+    vocabularies: encoding.VocabularyIndexer  # of both feeds, also where no input is a category
 
 
 @dataclass
@@ -136,81 +132,26 @@ def prepare(train_raw: DataFrame, test_raw: DataFrame, config: ForecastConfig) -
     test = prepare_feed(test_raw, config.test_sample, config.seed + 1)
     train = sampling.assign_folds(sampling.assign_split(train), config.folds)
 
-    indexer, vocab, bins = None, None, config.bins
+    indexer, bins = None, config.bins
+    sets = [c for c in cats if c in config.category_sets]
+    vocabulary_columns = cats or preset.FOREST_CATEGORICAL
+    base = train if config.vocabulary_source == "train" else encoding.category_union(train, test, vocabulary_columns)
+    fitted = encoding.fit_indexer(base, vocabulary_columns, sets)
     if cats:
-        base = train if config.vocabulary_source == "train" else encoding.category_union(
-            train, test, cats
-        )
-        vocab = encoding.vocabulary(base, cats)
-        indexer = encoding.indexer_from_vocabulary(vocab, cats)
-        sizes = dict(zip(cats, encoding.indexed_sizes(indexer)))
-        continuous = rank_inputs(train, cats, sizes, config)
-        needed = encoding.required_bins(max(sizes.values()))
+        indexer = fitted
         if bins is None:
-            bins = [needed]
-        elif min(bins) < needed:
-            raise ValueError(
-                f"maxBins {min(bins)} is below {needed}, the largest vocabulary plus one"
-            )
-        return PreparedInputs(
-            train, test, feats, cats, indexer, list(bins), vocab,
-            [preset.index_column(c) for c in continuous],
-        )
+            bins = [encoding.required_bins(max(fitted.sizes.values()))]
+        elif sets and min(bins) <= max(fitted.sizes[c] for c in sets):
+            raise ValueError(f"maxBins {min(bins)} is too small for the categories split as sets")
     if bins is None:
         bins = list(preset.DEFAULT_BINS)
-    return PreparedInputs(train, test, feats, cats, indexer, list(bins), vocab)
-
-
-def rank_inputs(
-    train: DataFrame, cats: list[str], sizes: dict[str, int], config: ForecastConfig
-) -> list[str]:
-    """The category columns whose index enters the trees as a plain number.
-
-    Ranks are the default: a split on the frequency rank needs one histogram bin per
-    distinct rank and no per-node sort, and on the flight feeds it generalises better
-    than category sets (validation RMSE 21.4 against 27.3 at 110k rows, with a 21x faster
-    fit).  With ``category_splits`` an index is split as a category set, but MLlib routes
-    categories that a node has no rows of to the high side of such a split, so an input
-    needs rows for most of its values in every fit (at least one per value, NULL/unseen
-    included); wider inputs still enter as their rank.
-    """
-    if not config.category_splits:
-        return list(cats)
-    smallest_fit = smallest_fitting_set(train)
-    ratio = max(1.0, config.min_rows_per_category)
-    return [c for c in cats if (sizes[c] + 1) * ratio > smallest_fit]
-
-
-def smallest_fitting_set(train: DataFrame) -> int:
-    """Rows of the smallest set a fit will see: the train split minus its largest fold."""
-    usable = features.schedulable(train.where(F.col("split") == "train"))
-    per_fold = usable.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()
-    if not per_fold:
-        return 0
-    return sum(r.n for r in per_fold) - max(r.n for r in per_fold)
-
-
-RANK_SUFFIX = "_rank"
-
-
-def assembler_inputs(prepared: PreparedInputs) -> list[str]:
-    """Vector inputs in feature order; index inputs fed as numbers use their rank copy."""
-    return [f + RANK_SUFFIX if f in prepared.continuous else f for f in prepared.features]
+    return PreparedInputs(train, test, feats, cats, indexer, list(bins), fitted)
 
 
 def preparation_stages(prepared: PreparedInputs) -> list:
-    """Fitted stages from featured rows to the ``features`` vector.
-
-    The indexer adds ``<column>_idx`` (nominal metadata: trees split category sets); an
-    ``SQLTransformer`` copies each index that should enter as a plain number to
-    ``<column>_idx_rank``, an expression without that metadata; the assembler packs them.
-    """
+    """Fitted stages from featured rows to the ``features`` vector."""
     stages: list = [] if prepared.indexer is None else [prepared.indexer]
-    if prepared.continuous:
-        copies = ", ".join(f"{c} * 1.0 AS {c}{RANK_SUFFIX}" for c in prepared.continuous)
-        stages.append(SQLTransformer(statement=f"SELECT *, {copies} FROM __THIS__"))
-    stages.append(encoding.assembler(assembler_inputs(prepared)))
-    return stages
+    return [*stages, encoding.assembler(prepared.features)]
 
 
 def scoring_chain(prepared: PreparedInputs, regressor_model=None) -> PipelineModel:
@@ -227,10 +168,9 @@ def model_input(prepared: PreparedInputs, df: DataFrame, extra: list[str]) -> Da
     Rows whose scheduled time did not parse are left out: hour and month are inputs.
     """
     assembled = scoring_chain(prepared).transform(features.schedulable(df))
-    rows = assembled.select(
+    return assembled.select(
         *extra, "features", F.col(preset.LABEL).cast("double").alias(preset.LABEL)
     )
-    return models.spread_for_training(rows)
 
 
 def run_forecast(
@@ -244,12 +184,15 @@ def run_forecast(
 ) -> ForecastResult:
     """Run the whole workflow; write predictions (CSV) and report (Parquet) when paths are given."""
     prepared = prepare(train_raw, test_raw, config)
+    widest = max(prepared.vocabularies.sizes.values()) if prepared.categorical else 0
+    if config.bins is not None and min(config.bins) < widest:
+        raise ValueError(f"maxBins {min(config.bins)} is below {widest}, the largest vocabulary")
     grid = models.candidates(config.resolved_sizes(), config.depths, prepared.bins)
 
     # One materialized copy of the model input serves every fit and the final scoring.
     work = new_run_dir(spark, "forecast-input")
     table = write_and_reload(
-        model_input(prepared, prepared.train, [preset.KEY, "split", "fold"]), work
+        model_input(prepared, prepared.train, [preset.KEY, "split", "fold"]), work, ["split", "fold"]
     )
     train_rows = table.where(F.col("split") == "train")
 
@@ -260,7 +203,7 @@ def run_forecast(
         make, grid, train_rows, config.folds, parallelism=config.parallelism
     )
     best, best_score = models.best_candidate(scores, grid)
-    best_model = make(best).fit(train_rows)
+    best_model = make(best).fit(models.deal_for_fit(train_rows))
 
     scored = best_model.transform(table)
     split_metrics = metrics.regression_metrics(
@@ -323,7 +266,9 @@ def run_report(
 ) -> DataFrame:
     """Long-format report ``(section, name, value)``.
 
-    Sections: ``parameter`` (a list option gives one row per value), ``count``,
+    Sections: ``parameter`` (a list option gives one row per value), ``vocabulary`` (sizes),
+    ``cleaned`` and ``unscheduled`` (cleaned rows of a feed, and those of them left out because
+    their scheduled time does not parse), ``count`` (rows used),
     ``metric_train`` / ``metric_validation``, ``grid`` (``<size>/<depth>/<bins>``),
     ``best`` and ``importance``.
     """
@@ -333,8 +278,12 @@ def run_report(
         ("parameter", "train_sample", float(config.train_sample)),
         ("parameter", "test_sample", float(config.test_sample)),
         ("parameter", "num_features", float(len(prepared.features))),
-        ("parameter", "num_categories_as_numbers", float(len(prepared.continuous))),
+        ("parameter", "num_category_sets", float(len(config.category_sets))),
     ]
+    params += [("vocabulary", c, float(n)) for c, n in prepared.vocabularies.sizes.items()]
+    for name, feed in (("train_feed", prepared.train), ("test_feed", prepared.test)):
+        cleaned, usable = feed.select(F.count(F.lit(1)), F.count("sched_ts")).first()
+        params += [("cleaned", name, float(cleaned)), ("unscheduled", name, float(cleaned - usable))]
     size_name = "num_trees" if config.algorithm == "rf" else "max_iter"
     params += [("parameter", size_name, float(v)) for v in config.resolved_sizes()]
     params += [("parameter", "max_depth", float(v)) for v in config.depths]

@@ -41,7 +41,7 @@ def _prepared(spark: SparkSession, data_dir: str, config: ForecastConfig) -> Pre
 def _materialized_input(spark: SparkSession, prepared: PreparedInputs) -> DataFrame:
     """Assembled training-feed rows (with split and fold) written once to the shared folder."""
     rows = model_input(prepared, prepared.train, [preset.KEY, "split", "fold", preset.LABEL + "_raw"])
-    return write_and_reload(rows, new_run_dir(spark, "model-input"))
+    return write_and_reload(rows, new_run_dir(spark, "model-input"), ["split", "fold"])
 
 
 def _prepare_with_raw_label(prepared: PreparedInputs) -> PreparedInputs:
@@ -54,7 +54,7 @@ def _fit_and_score_validation(spark: SparkSession, data_dir: str, config: Foreca
     table = _materialized_input(spark, prepared)
     candidate = candidate_of(prepared)
     model = models.estimator_for(config.algorithm, candidate, config.seed).fit(
-        table.where(F.col("split") == "train")
+        models.deal_for_fit(table.where(F.col("split") == "train"))
     )
     scored = model.transform(table.where(F.col("split") == "validation"))
     return scored.select(
@@ -95,6 +95,7 @@ def fold_rmse(spark: SparkSession, data_dir: str, k: int = preset.DEFAULT_FOLDS)
     table = write_and_reload(
         model_input(prepared, prepared.train, [preset.KEY, "split", "fold"]),
         new_run_dir(spark, "model-input"),
+        ["split", "fold"],
     )
     train_rows = table.where(F.col("split") == "train")
     grid = [models.Candidate(BOOSTED_ROUNDS, BOOSTED_DEPTH, BOOSTED_BINS)]
@@ -115,7 +116,7 @@ def fold_rmse(spark: SparkSession, data_dir: str, k: int = preset.DEFAULT_FOLDS)
 
 
 def _forest_grid_config() -> ForecastConfig:
-    return ForecastConfig(algorithm="rf", parallelism=PARALLELISM)
+    return ForecastConfig(algorithm="rf", bins=list(preset.DEFAULT_BINS), parallelism=PARALLELISM)
 
 
 def _grid_run(spark: SparkSession, data_dir: str, config: ForecastConfig):
@@ -142,7 +143,7 @@ def best_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     refit on the whole train split."""
     _, table, grid, scores, make = _grid_run(spark, data_dir, _forest_grid_config())
     best, mean_rmse = models.best_candidate(scores, grid)
-    model = make(best).fit(table.where(F.col("split") == "train"))
+    model = make(best).fit(models.deal_for_fit(table.where(F.col("split") == "train")))
     scored = model.transform(table.where(F.col("split") == "validation"))
     err = F.col("label") - F.col("prediction")
     return scored.agg(F.sqrt(F.avg(err * err)).alias("validation_rmse")).select(
@@ -159,7 +160,7 @@ def _forest_on_train_split(spark: SparkSession, data_dir: str):
     prepared = _prepare_with_raw_label(_prepared(spark, data_dir, config))
     table = _materialized_input(spark, prepared)
     candidate = models.Candidate(FOREST_TREES, FOREST_DEPTH, prepared.bins[0])
-    model = models.estimator_for("rf", candidate, config.seed).fit(table.where(F.col("split") == "train"))
+    model = models.estimator_for("rf", candidate, config.seed).fit(models.deal_for_fit(table.where(F.col("split") == "train")))
     return prepared, table, model
 
 
@@ -204,7 +205,7 @@ def chained_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     train = features.schedulable(prepared.train.where(F.col("split") == "train"))
     train = train.withColumn(preset.LABEL, F.col(preset.LABEL).cast("double"))
-    fitted = chain.fit(models.spread_for_training(train))
+    fitted = chain.fit(models.deal_for_fit(train))
     test = features.schedulable(prepared.test)
     return fitted.transform(test).select(preset.KEY, preset.LABEL, "prediction")
 
@@ -233,15 +234,24 @@ def forecast_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast(spark, data_dir, config).predictions
 
 
-def forecast_boosted_with_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The boosted workflow on the forest's 17 inputs (category indices included)."""
+def _boosted_with_categories(spark: SparkSession, data_dir: str):
     config = ForecastConfig(
         algorithm="gbt",
         feature_set=list(preset.FOREST_PRESET),
         parallelism=PARALLELISM,
-        category_splits=True,
+        category_sets=list(preset.CATEGORY_SETS),
     )
-    return _forecast(spark, data_dir, config).predictions
+    return _forecast(spark, data_dir, config)
+
+
+def forecast_boosted_with_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted workflow on the forest's 17 inputs (category indices included)."""
+    return _boosted_with_categories(spark, data_dir).predictions
+
+
+def boosted_categories_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long-format report of the boosted workflow with categories."""
+    return _boosted_with_categories(spark, data_dir).report
 
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,6 +133,13 @@ def index_column(name: str) -> str:
 
 # The two feature presets: 8 numeric inputs, or those plus 9 category indices.
 NUMERIC_PRESET: list[str] = list(NUMERIC_FEATURES)
+# Of these, the ones that the boosted trees split as category sets when asked for categories.  The
+# wide crosses stay ranks: a node sees few of their values, and a set split sends the rest one way.
+CATEGORY_SETS: list[str] = [
+    c
+    for c in FOREST_CATEGORICAL
+    if c not in ("airline_x_airport", "airline_x_aircraft", "airline_x_hour", "aircraft_x_hour")
+]
 FOREST_PRESET: list[str] = NUMERIC_FEATURES + [index_column(c) for c in FOREST_CATEGORICAL]
 
 # The featured table's derived columns, in table order after the feed columns.

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from paxcast import preset
 
 N_FIELDS = len(preset.MOVEMENT_FIELDS)
-_QUOTED = r'"([^"]|"")*"'
 _INTEGER = r"^-?[0-9]+$"
-_RAW_SCHEMA = ", ".join(f"f{i} string" for i in range(N_FIELDS))
+_RAW_SCHEMA = ", ".join(f"f{i} string" for i in range(N_FIELDS)) + ", wrong string"
+_PARSING = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "wrong", "maxCharsPerColumn": "-1"}
 
 
 def normalize_name(name: Column) -> Column:
@@ -80,9 +80,9 @@ def export_lines(files: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def field_count(line: Column) -> Column:
-    """Number of comma-separated fields, quoted fields counting as one."""
-    return F.size(F.split(F.regexp_replace(line, _QUOTED, "q"), ",", -1))
+def parsed_fields(line: Column) -> Column:
+    """The line's fields ``f0`` to ``f15``; ``wrong`` holds the line when their number is another."""
+    return F.from_csv(line, _RAW_SCHEMA, _PARSING)
 
 
 def line_status(line_no: Column, line: Column) -> Column:
@@ -90,7 +90,7 @@ def line_status(line_no: Column, line: Column) -> Column:
     return (
         F.when(line_no == 1, "header")
         .when(F.trim(line) == "", "blank")
-        .when(field_count(line) != N_FIELDS, "malformed")
+        .when(parsed_fields(line)["wrong"].isNotNull(), "malformed")
         .otherwise("ok")
     )
 
@@ -114,7 +114,7 @@ def parse_lines(tagged: DataFrame, keep: list[str]) -> DataFrame:
     NULL; an integer field that is not a decimal integer is NULL; text is verbatim.
     """
     ok = tagged.where(F.col("status") == "ok")
-    raw = F.from_csv(F.col("line"), _RAW_SCHEMA, {"mode": "PERMISSIVE"})
+    raw = parsed_fields(F.col("line"))
     fields = F.array(*[raw[f"f{i}"] for i in range(N_FIELDS)])
     names, _ = normalize_header(F.col("header"))
     staged = ok.select(*keep, "line_no", fields.alias("_fields"), names.alias("_names"))

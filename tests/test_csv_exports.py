@@ -125,3 +125,22 @@ def test_header_normalization_exact(spark):
     assert out[0].n[5] == "sector" and out[0].n[13] == "pax_intl_dom" and out[0].k == 16
     assert out[1].n[-1] == "Extra" and out[1].k == 16
     assert out[2].n == ["intdom", "Local "] and out[2].k == 0
+
+
+def test_the_parser_decides_how_many_fields_a_line_has(spark):
+    from pyspark.sql import functions as F
+
+    from paxcast.sources.csv_exports import line_status, parsed_fields
+
+    rest = ",x" * 14
+    lines = [
+        ('a"b,c"d' + rest, "ok"),  # quotes inside a field do not hold it together
+        ('"' + "7" * 20_000 + '",b' + rest, "ok"),
+        ('"a,b",c' + rest, "ok"),
+        ("a" + rest, "malformed"),
+        ("a,b,c" + rest, "malformed"),
+    ]
+    df = spark.createDataFrame(lines, "line string, status string")
+    found = df.select("status", line_status(F.lit(2), F.col("line")), parsed_fields(F.col("line"))["f0"]).collect()
+    assert [r[1] for r in found] == [r[0] for r in found]
+    assert found[0][2] == 'a"b' and len(found[1][2]) == 20_000

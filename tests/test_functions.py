@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from paxcast import preset
 from paxcast.functions import cross, elapsed_minutes, key_hash, parse_day_first, utc_hour, utc_month
+from paxcast.functions import timeparse
 from paxcast.operators import cleaning, encoding, features, metrics
 
 
@@ -157,7 +158,7 @@ def test_index_by_join_matches_the_indexer(spark, broadcast_rows):
         plan = joined._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    want = encoding.indexer_from_vocabulary(vocab, ["x", "y"]).transform(probe)
+    want = encoding.VocabularyIndexer(vocab, ["x", "y"]).transform(probe)
     assert got == sorted((r.k, r.x_idx, r.y_idx) for r in want.collect())
     assert got == [(1, 0.0, 1.0), (2, 2.0, 0.0), (3, 3.0, 2.0), (4, 3.0, 0.0), (4, 3.0, 0.0)]
     # The vocabulary's own numbering broadcasts a small offsets table; only the joins of
@@ -167,10 +168,20 @@ def test_index_by_join_matches_the_indexer(spark, broadcast_rows):
     assert all(("BroadcastHashJoin" in line) == (broadcast_rows > 0) for line in category_joins)
 
 
-def test_indexer_rejects_too_many_labels(spark):
-    df = spark.createDataFrame([("a",), ("b",), ("c",)], "x string")
-    with pytest.raises(ValueError, match="too wide"):
-        encoding.indexer_from_vocabulary(encoding.vocabulary(df, ["x"]), ["x"], max_labels=2)
+def test_indexer_takes_more_than_half_a_million_values(spark):
+    df = spark.range(600_000).select(F.col("id").cast("string").alias("x"))
+    indexer = encoding.fit_indexer(df, ["x"], sets=["x"])
+    indexed = indexer.transform(df)
+    assert indexer.sizes == {"x": 600_000}
+    assert indexed.schema["x_idx"].metadata["ml_attr"]["num_vals"] == 600_001
+    assert tuple(indexed.agg(F.min("x_idx"), F.max("x_idx"), F.count_distinct("x_idx")).first()) == (0.0, 599_999.0, 600_000)
+
+
+def test_time_text_with_a_trailing_newline_is_no_time(spark):
+    df = spark.createDataFrame([("3.2.2016 7:05\n",), ("3.2.2016 7:05",)], "x string")
+    for seconds in ("never", "optional"):
+        found = [r[0] for r in df.select(timeparse.parse_day_first("x", seconds)).collect()]
+        assert found[0] is None and found[1] is not None
 
 
 @pytest.mark.parametrize("partitions", ["1", "7", "64"])

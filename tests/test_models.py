@@ -6,8 +6,10 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from paxcast.operators import encoding, models, sampling
-from paxcast.plans.forecast import ForecastConfig, run_forecast
+from paxcast import preset
+from paxcast.operators import models, sampling
+from paxcast.plans.forecast import ForecastConfig, model_input, prepare, run_forecast
+from paxcast.plans.run_options import config_from_options
 from paxcast.sources.movements import read_test, read_train
 
 
@@ -123,39 +125,44 @@ def test_forecast_rejects_label_as_feature():
         ForecastConfig(algorithm="gbt", feature_set=["seats", "label"]).resolved_features()
 
 
-def test_category_indices_enter_as_ranks_by_default(spark, small_dir):
-    from paxcast.plans.forecast import assembler_inputs, prepare
+def test_only_the_named_categories_are_split_as_sets(spark, small_dir):
+    for sets in ([], preset.CATEGORY_SETS):
+        config = ForecastConfig(category_sets=sets)
+        prepared = prepare(read_train(spark, small_dir), read_test(spark, small_dir), config)
+        indexed = prepared.indexer.transform(prepared.train)
+        nominal = {c for c in prepared.categorical if indexed.schema[f"{c}_idx"].metadata.get("ml_attr")}
+        assert nominal == set(sets)
 
-    prepared = prepare(read_train(spark, small_dir), read_test(spark, small_dir), ForecastConfig())
-    index_inputs = [f for f in prepared.features if f.endswith("_idx")]
-    assert len(index_inputs) == 9
-    assert sorted(prepared.continuous) == sorted(index_inputs)
-    assert all(f.endswith("_idx_rank") for f in assembler_inputs(prepared) if "_idx" in f)
 
+def test_rows_are_dealt_alike_and_evenly_for_a_fit(spark):
+    # 400 of 1000 rows share one movement id.
+    rows = spark.range(1000).select(
+        F.when(F.col("id") < 400, F.lit(7)).otherwise(F.col("id")).alias("movement_id"),
+        F.col("id").cast("double").alias("label"),
+    )
 
-def test_category_splits_keep_only_indices_with_rows_for_their_values(spark, small_dir):
-    from paxcast.plans.forecast import prepare, smallest_fitting_set
+    def parts(df):
+        return [tuple(r) for r in df.select(F.spark_partition_id(), "movement_id", "label").collect()]
 
-    config = ForecastConfig(category_splits=True)
-    prepared = prepare(read_train(spark, small_dir), read_test(spark, small_dir), config)
-    sizes = dict(zip(prepared.categorical, encoding.indexed_sizes(prepared.indexer)))
-    smallest = smallest_fitting_set(prepared.train)
-    for column, size in sizes.items():
-        as_rank = f"{column}_idx" in prepared.continuous
-        assert as_rank == ((size + 1) * config.min_rows_per_category > smallest)
-    # The narrow flight type code set has rows for all its values even at this size.
-    assert "flight_type_idx" not in prepared.continuous
+    found = parts(models.deal_for_fit(rows.coalesce(1), 4))
+    assert found == parts(models.deal_for_fit(rows.repartition(13), 4))
+    sizes = [sum(part == k for part, *_ in found) for k in range(4)]
+    assert min(sizes) > 180 and sum(sizes) == 1000
 
 
-def test_spread_for_training_balances_a_repeated_id(spark):
-    # 400 of 1000 rows share one movement id; every partition still gets an even share.
-    ids = spark.range(1000).select(
-        F.when(F.col("id") < 400, F.lit(7)).otherwise(F.col("id")).alias("movement_id"),
-        F.col("id").cast("double").alias("label"),
-    ).coalesce(1)
-    spread = models.spread_for_training(ids)
-    target = spark.sparkContext.defaultParallelism
-    sizes = spread.groupBy(F.spark_partition_id().alias("p")).count().collect()
-    assert spread.rdd.getNumPartitions() == target
-    assert sum(r["count"] for r in sizes) == 1000
-    assert max(r["count"] for r in sizes) <= -(-1000 // target) + 1
+def test_forest_fold_scores_do_not_depend_on_parallelism(spark, small_dir):
+    prepared = prepare(read_train(spark, small_dir), read_test(spark, small_dir), ForecastConfig(folds=2))
+    rows = model_input(prepared, prepared.train, ["movement_id", "fold"]).cache()
+    grid = [models.Candidate(2, 3, 32)]
+
+    def make(c):
+        return models.estimator_for("rf", c)
+
+    one, eight = (models.fold_scores(make, grid, rows, 2, parallelism=n) for n in (1, 8))
+    assert one == eight and all(score.rmse > 0 for score in one)
+
+
+def test_options_of_a_forest_run_without_bins_reach_predictions(spark, small_dir):
+    options = {"algorithm": "RF", "algo_num_trees": "2", "algo_max_depth": "2", "num_folds": "2"}
+    result = run_forecast(spark, read_train(spark, small_dir), read_test(spark, small_dir), config_from_options(options))
+    assert result.predictions.count() > 0
