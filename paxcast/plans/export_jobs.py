@@ -9,11 +9,15 @@ the featured table.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
+from paxcast import preset
+from paxcast.functions import parse_day_first
 from paxcast.operators import cleaning, features
+from paxcast.plans.forecast import ForecastConfig, ForecastResult, run_forecast
 from paxcast.sources import csv_exports
 from paxcast.storage import new_run_dir, table_path, write_and_reload
 
@@ -102,3 +106,20 @@ def inferred_exports(spark: SparkSession, path: str) -> DataFrame:
     return csv_exports.read_inferred(spark, path)
 
 
+def forecast_exports(
+    spark: SparkSession, path: str, keep: list[str] | None = None, config: ForecastConfig | None = None
+) -> ForecastResult:
+    """From raw export files to a tuned model and a prediction for each later flight.
+
+    Flights scheduled before ``preset.TEST_FROM`` train the model, the others are predicted.  A
+    row is identified by its file (``keep``) and line number.  Malformed lines are quarantined, and
+    rows whose scheduled time does not parse are counted in the report as left out of training.
+    """
+    keep = keep or ["file_path"]
+    rows, _ = ingest_exports(spark, path, keep)
+    later = F.coalesce(parse_day_first("sched_ts") >= F.lit(preset.TEST_FROM).cast("timestamp"), F.lit(False))
+    config = replace(config or ForecastConfig(algorithm="gbt", parallelism=8), key_columns=[*keep, "line_no"])
+    out = new_run_dir(spark, "export-forecast")
+    return run_forecast(
+        spark, rows.where(~later), rows.where(later), config, f"{out}/predictions", f"{out}/report"
+    )

@@ -49,6 +49,8 @@ class ForecastConfig:
     # Category columns whose index the trees split as a set of values.  All others enter as
     # their frequency rank, an ordered number.
     category_sets: list[str] = field(default_factory=list)
+    # Columns that identify a row together: splits and folds follow them, predictions carry them.
+    key_columns: list[str] = field(default_factory=lambda: [preset.KEY])
 
     def resolved_features(self) -> list[str]:
         if self.feature_set is not None:
@@ -130,7 +132,11 @@ def prepare(train_raw: DataFrame, test_raw: DataFrame, config: ForecastConfig) -
     cats = categorical_inputs(feats)
     train = prepare_feed(train_raw, config.train_sample, config.seed)
     test = prepare_feed(test_raw, config.test_sample, config.seed + 1)
-    train = sampling.assign_folds(sampling.assign_split(train), config.folds)
+    keyed, key = train, config.key_columns[0]
+    if len(config.key_columns) > 1:
+        key = "__key"
+        keyed = train.withColumn(key, F.to_json(F.struct(*config.key_columns)))
+    train = sampling.assign_folds(sampling.assign_split(keyed, key=key), config.folds, key=key).drop("__key")
 
     indexer, bins = None, config.bins
     sets = [c for c in cats if c in config.category_sets]
@@ -192,7 +198,7 @@ def run_forecast(
     # One materialized copy of the model input serves every fit and the final scoring.
     work = new_run_dir(spark, "forecast-input")
     table = write_and_reload(
-        model_input(prepared, prepared.train, [preset.KEY, "split", "fold"]), work, ["split", "fold"]
+        model_input(prepared, prepared.train, [*config.key_columns, "split", "fold"]), work, ["split", "fold"]
     )
     train_rows = table.where(F.col("split") == "train")
 
@@ -211,14 +217,14 @@ def run_forecast(
     )
     chain = scoring_chain(prepared, best_model)
     test_scored = chain.transform(features.schedulable(prepared.test)).select(
-        preset.KEY, preset.LABEL, "prediction"
+        *config.key_columns, preset.LABEL, "prediction"
     )
     if output_path is not None:
         write_predictions_csv(test_scored, output_path, single_file=single_file)
         predictions = spark.read.csv(
             output_path,
             header=True,
-            schema=f"{preset.KEY} bigint, {preset.LABEL} int, prediction double",
+            schema=test_scored.schema,
         )
     else:
         predictions = test_scored

@@ -167,3 +167,6 @@ DEFAULT_DEPTHS = [3]
 DEFAULT_BINS = [32]
 DEFAULT_FOLDS = 10
 MIN_BINS = 32
+
+# Exported flights scheduled from this instant on are predicted, earlier ones train the model.
+TEST_FROM = "2017-01-01T00:00:00Z"

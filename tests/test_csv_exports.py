@@ -13,6 +13,7 @@ import pytest
 
 from paxcast import preset
 from paxcast.plans import export_jobs
+from paxcast.plans.forecast import ForecastConfig
 
 HEADER = "Sched date local,Actual,Flightnumber,Airline,Arrdep,Intdom,Flt type,Airport1,Ac type,Seats avail,Local,DomDom,DomInt,IntDom,IntIntl,Total"
 SUFFIXED = HEADER.replace("Intdom,", "Intdom5,").replace("IntDom,", "IntDom13,")
@@ -144,3 +145,20 @@ def test_the_parser_decides_how_many_fields_a_line_has(spark):
     found = df.select("status", line_status(F.lit(2), F.col("line")), parsed_fields(F.col("line"))["f0"]).collect()
     assert [r[1] for r in found] == [r[0] for r in found]
     assert found[0][2] == 'a"b' and len(found[1][2]) == 20_000
+
+
+def test_exports_are_forecast_from_files_to_predictions(spark, tmp_path):
+    # Flights made up for the test: half of them a year later, two lines that are none.
+    lines = [HEADER]
+    for k in range(400):
+        seats, year = 100 + k % 7 * 20, 2016 + k % 2
+        lines.append(f"{k % 28 + 1}.3.{year} {k % 24}:15,,X{k},XA,A,I,J,OTP,320,{seats},{seats // 2 + k % 3},0,0,0,0,0")
+    lines += ["junk", "TBA" + lines[1][lines[1].index(","):]]
+    _write(str(tmp_path), "x.csv", lines)
+    config = ForecastConfig(algorithm="gbt", sizes=[3], depths=[2], folds=2)
+    result = export_jobs.forecast_exports(spark, str(tmp_path), config=config)
+    found = result.predictions.collect()
+    assert sorted(r.line_no for r in found) == list(range(3, 402, 2))
+    assert all(0 < r.prediction < 300 for r in found)
+    report = {(r.section, r.name): r.value for r in result.report.collect()}
+    assert report["unscheduled", "train_feed"] == 1 and report["count", "test"] == 200
