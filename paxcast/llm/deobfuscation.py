@@ -126,9 +126,11 @@ def find_personal_data(text: str) -> tuple[list[Span], list[Span]]:
     if not changes and folded is text:
         return plain, plain
     clear, more = Rewritten(folded, changes), []
+    known = {kind: [(a, b) for k, a, b in plain if k == kind] for kind in KINDS}
     for kind, start, end in plain_spans(clear.text):
         start, end = clear.original(start, end)
-        if not any(k == kind and a <= start and end <= b for k, a, b in plain):
+        before = bisect_right(known[kind], start, key=lambda span: span[0])
+        if not before or known[kind][before - 1][1] < end:
             more.append((kind, start, end))
     return plain, sorted({*plain, *more}, key=lambda span: (KINDS.index(span[0]), *span[1:]))
 

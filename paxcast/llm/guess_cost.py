@@ -9,8 +9,10 @@ the value into common words, dates, repeats, keyboard walks and characters tried
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
-from math import log2
+from itertools import accumulate
+from math import inf, log2
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,6 +43,7 @@ COMMON_WORDS = (
 ).split()
 WORD_BITS = {word: log2(rank + 2) for rank, word in enumerate(COMMON_WORDS)}
 LONGEST_WORD = max(map(len, COMMON_WORDS))
+CHECK_EVERY = 32
 WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 STEPS = {pair for row in WALKS for line in (row, row[::-1]) for pair in zip(line, line[1:], strict=False)}
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
@@ -53,9 +56,12 @@ def _character_bits(character: str) -> float:
     return log2(26) if character.isalpha() and character.isascii() else log2(33)
 
 
-def guess_bits(value: str) -> float:
-    """Bits of the cheapest segmentation of ``value``; time grows with its length alone."""
-    lower, best = value.lower(), [0.0] + [float("inf")] * len(value)
+def guess_bits(value: str, enough: float = inf) -> float:
+    """Bits of the cheapest segmentation of ``value``; time grows with its length alone.
+
+    Stops, and returns ``enough``, once no segmentation can stay below that.
+    """
+    lower, best = value.lower(), [0.0] + [inf] * len(value)
     if len(lower) != len(value):
         lower = value
     run_start = walk_start = 0
@@ -81,6 +87,10 @@ def guess_bits(value: str) -> float:
             date = DATE.match(value, last, last + 4)
             if date and best[date.end()] <= best[last] + YEAR_BITS:
                 break
+        if end % CHECK_EVERY == 0:  # any segmentation has a cut between the start of an open segment and here
+            opened = max(0, min(run_start, walk_start, end - LONGEST_WORD))
+            if end - opened < CHECK_EVERY and min(best[opened : end + 1]) >= enough:
+                return enough
     return best[-1]
 
 
@@ -92,10 +102,12 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     basic += [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
     order = {kind: k for k, kind in enumerate((*KINDS, "guess"))}
     basic.sort(key=lambda span: (span[1], order[span[0]]))
-    more = []
+    more, starts, reach = [], [a for _, a, _ in basic], list(accumulate((b for _, _, b in basic), max))
     for match in CREDENTIAL.finditer(text):
         start, end = match.span(1)
-        if not any(a < end and start < b for _, a, b in basic) and guess_bits(match[1]) >= MIN_GUESS_BITS and _mixed(match[1]):
+        before = bisect_left(starts, end)
+        free = not before or reach[before - 1] <= start
+        if free and _mixed(match[1]) and guess_bits(match[1], MIN_GUESS_BITS) >= MIN_GUESS_BITS:
             more.append(("guess", start, end))
     return basic, sorted(basic + more, key=lambda span: (span[1], order[span[0]])) if more else basic
 
