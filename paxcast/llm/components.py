@@ -16,7 +16,7 @@ from paxcast.storage import new_run_dir, write_and_reload
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """``(node, root)`` for every node that has a link to another; root is the smallest node reachable.
+    """``(node, root)`` for every linked node but the smallest of its component, which is the root.
 
     ``links`` holds pairs of long ids in either order.  Self links, repeated links and links
     with a null end are ignored; nodes without links are not returned.
@@ -26,14 +26,11 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     large, small = F.greatest(a, b), F.least(a, b)
     links = links.where(F.col(a) != F.col(b)).select(large.alias("u"), small.alias("v")).distinct()
     links = write_and_reload(links, f"{base}/links")
-    state, rounds = _state(links), 0
-    while True:
+    rounds = 0
+    while not _settled(links):
         rounds += 1
         links = write_and_reload(_link_to_smallest(links), f"{base}/round-{rounds}")
-        after = _state(links)
-        if after == state:
-            return links.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        state = after
+    return links.select(F.col("u").alias("node"), F.col("v").alias("root"))
 
 
 def _link_to_smallest(links: DataFrame) -> DataFrame:
@@ -47,6 +44,10 @@ def _link_to_smallest(links: DataFrame) -> DataFrame:
     return lower.union(smallest.select("u", "m")).distinct()
 
 
-def _state(links: DataFrame) -> tuple:
-    row = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-    return tuple(row)
+def _settled(links: DataFrame) -> bool:
+    """Whether each node with a smaller neighbour has just that one, and nothing is linked to the node itself."""
+    ends = links.select(F.col("u").alias("node"), "v", F.lit(False).alias("above")).union(
+        links.select("v", F.lit(None).cast("long"), F.lit(True))
+    )
+    nodes = ends.groupBy("node").agg(F.min("v").alias("least"), F.max("v").alias("most"), F.max("above").alias("above"))
+    return nodes.where("least < most or (least is not null and above)").agg(F.count(F.lit(1))).first()[0] == 0

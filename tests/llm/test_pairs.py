@@ -78,3 +78,12 @@ def test_links_by_ids_of_any_sign(spark):
     links = spark.createDataFrame([(-5, 3), (3, 9)], "a long, b long")
     found = connected_components(links).agg(F.min("root"), F.max("root")).first()
     assert tuple(found) == (-5, -5)
+
+
+def test_components_of_random_links(spark):
+    rng = np.random.default_rng(3)
+    links = [(int(a), int(b)) for a, b in rng.integers(0, 600, (280, 2))]
+    found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    roots = merge_links(np.arange(600), *np.array(links).T)
+    linked = {node for a, b in links if a != b for node in (a, b)}
+    assert found == {node: roots[node] for node in linked if roots[node] != node}
