@@ -11,20 +11,21 @@ which ``TOXIC_SHARE`` of a toxic text's words come from the toxic model and the
 ordinary one.  The mean of log(mix / ordinary) over a text's words is its length-normalised log
 likelihood ratio; a logistic curve, fitted on labelled texts that the models have not seen, turns
 that into a score from 0 to 1.
+
+Every word and stem of the labelled texts has its weight in a table.  Tasks hold the weights of common
+words; each text's counts of all other words are joined to the table.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from paxcast.llm.plain_words import text_words
 from paxcast.storage import new_run_dir, write_and_reload
@@ -34,52 +35,28 @@ TOXIC_SHARE = 0.01
 STEMS = (6, 4)
 CALIBRATION_PARTS = 3
 CALIBRATION_ROWS = 50_000
-MODEL_SLOTS = 1 << 20
-LEAST_WEIGHT = 0.002
-KEPT_WORDS = 400_000
-HASH_SEED = 42
+COMMON_SLOTS = 1 << 18
+TEXT_KEY, RATIO = "_text_key", "_ratio"
 
 
 @dataclass
 class ToxicityModel:
-    """Log likelihood ratios by hashed word or stem, and the curve that makes a score of their mean."""
+    """Log likelihood ratios of words and stems, and the curve that makes a score of their mean.
+
+    ``weights`` has ``(level, unit, weight, n)``: level 0 for whole words, then one for each of ``STEMS``.
+    ``common`` repeats the weights of common words, to be held in memory.
+    """
 
-    keys: np.ndarray
-    weights: np.ndarray
+    weights: DataFrame
+    common: dict[bytes, float]
     slope: float = 0.0
     intercept: float = 0.0
-    _known: dict[bytes, float] = field(default_factory=dict)
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_known": {}}
-
-    def ratios(self, texts: list[bytes | None]) -> np.ndarray:
-        """The mean log likelihood ratio of each text's words; 0 for a text without words."""
-        split = [text_words(text) for text in texts]
-        if len(self._known) > KEPT_WORDS:
-            self._known.clear()
-        new = list(set().union(*split) - self._known.keys())
-        self._known.update(zip(new, self._look_up(new).tolist(), strict=True))
-        known = self._known
-        return np.array([sum([known[w] for w in words]) / len(words) if words else 0.0 for words in split])
 
     def scores(self, texts: list[bytes | None]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.ratios(texts) + self.intercept, -50, 50)))
-
-    def _look_up(self, words: list[bytes]) -> np.ndarray:
-        found = np.full(len(words), np.log1p(-TOXIC_SHARE))
-        if not len(self.keys):
-            return found
-        spelled = [word.decode("utf-8", "replace") for word in words]
-        for size in (*sorted(STEMS), None):  # the longest known part of a word decides
-            hashes = np.array([_key(word[:size], size) for word in spelled], np.uint64).view(np.int64)
-            k = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-            found = np.where(self.keys[k] == hashes, self.weights[k], found)
-        return found
-
-
-def _key(unit: str, size: int | None) -> int:
-    return xxhash.xxh64_intdigest(f"{size or 0}:{unit}".encode(), HASH_SEED)
+        """The scores of a few texts, in their order."""
+        rows = [(k, None if text is None else text.decode("utf-8", "replace")) for k, text in enumerate(texts)]
+        docs = self.weights.sparkSession.createDataFrame(rows, "k long, text string")
+        return np.array([row.score for row in score_toxicity(docs, self).orderBy("k").collect()])
 
 
 def _word_counts(labelled: DataFrame) -> DataFrame:
@@ -116,7 +93,7 @@ def _weight(ratio: Column) -> Column:
 
 
 def _log_ratios(words: DataFrame) -> DataFrame:
-    """``(key, weight, n)`` of each word and stem that says something its own stem does not."""
+    """``(level, unit, weight, n)`` of each word and stem."""
     levels = [(words, None)]
     for size in STEMS:
         levels.append((_stems(levels[-1][0], size), size))
@@ -126,7 +103,7 @@ def _log_ratios(words: DataFrame) -> DataFrame:
         *(F.count_if(F.col(c) > 0).alias(f"all_{c}_kinds") for c in ("toxic", "ordinary")),
     )
     parents, found = total.withColumn("all_ratio", F.lit(1.0)), []
-    for level, (units, size) in reversed(list(enumerate(levels))):
+    for level, (units, _) in reversed(list(enumerate(levels))):
         above = [c for c in parents.columns if c.startswith("all_")]
         if level == len(levels) - 1:
             joined = units.join(F.broadcast(parents), how="cross")  # one row of totals
@@ -136,9 +113,7 @@ def _log_ratios(words: DataFrame) -> DataFrame:
         pooled = (both + 0.5) / (F.col("all_toxic") + F.col("all_ordinary") + 0.5)
         lifts = [_lift(F.col(c), F.col(f"all_{c}"), F.col(f"all_{c}_kinds"), pooled) for c in ("toxic", "ordinary")]
         rated = joined.withColumn("ratio", F.col("all_ratio") * lifts[0] / lifts[1])
-        tells = F.abs(_weight(F.col("ratio")) - _weight(F.col("all_ratio"))) > LEAST_WEIGHT
-        key = F.xxhash64(F.concat(F.lit(f"{size or 0}:"), "unit")).alias("key")
-        found.append(rated.where(tells).select(key, _weight(F.col("ratio")).alias("weight"), both.alias("n")))
+        found.append(rated.select(F.lit(level).alias("level"), "unit", _weight(F.col("ratio")).alias("weight"), both.alias("n")))
         if level:
             names = {c: f"all_{c}" for c in ("toxic", "ordinary", "toxic_kinds", "ordinary_kinds", "ratio")}
             parents = rated.drop(*above).withColumnsRenamed({**names, "unit": "parent"})
@@ -149,9 +124,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Learn from the texts of ``docs`` that ``labels`` (``id_col``, ``toxic`` 0 or 1) marks.
 
     All labelled texts count, but for one in ``CALIBRATION_PARTS`` by a hash of the text: from those
-    at most ``CALIBRATION_ROWS`` set the curve.  The model keeps one entry per hash slot, the one
-    with the most occurrences, and so never exceeds ``MODEL_SLOTS`` entries however many words there
-    are.  Without texts of both classes every score is the share of toxic texts.
+    at most ``CALIBRATION_ROWS`` set the curve.  All words and stems stay in the written table of
+    weights; of the words in each of ``COMMON_SLOTS`` hash slots, the most frequent one is common.
+    Without texts of both classes every score is the share of toxic texts.
     """
     marks = labels.where(F.col("toxic").isin(0, 1)).select(F.col(id_col).alias("id"), F.col("toxic").cast("int"))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -159,19 +134,57 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     labelled = texts.join(marks, "id").select("text", "toxic")
     held = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_PARTS)) == 0
     words = write_and_reload(_word_counts(labelled.where(~held)), f"{base}/words")
-    slots = _log_ratios(words).groupBy(F.pmod("key", F.lit(MODEL_SLOTS)).alias("slot"))
-    entries = slots.agg(F.max_by(F.struct("key", "weight"), F.struct("n", "key")).alias("e")).select("e.*").toPandas()
-    entries = entries.sort_values("key")
-    model = ToxicityModel(entries["key"].to_numpy(np.int64), entries["weight"].to_numpy(float))
+    weights = write_and_reload(_log_ratios(words), f"{base}/weights")
+    slots = weights.where("level = 0").groupBy(F.pmod(F.xxhash64("unit"), F.lit(COMMON_SLOTS)))
+    common = slots.agg(F.max_by(F.struct("unit", "weight"), F.struct("n", "unit")).alias("e")).select("e.*").toPandas()
+    model = ToxicityModel(weights, dict(zip(common["unit"].str.encode("utf-8"), common["weight"].tolist(), strict=True)))
+
+    sample = write_and_reload(labelled.where(held).limit(CALIBRATION_ROWS), f"{base}/sample")
+    rated = _with_ratios(sample, model, "text").select(RATIO, "toxic").toPandas()
+    model.slope, model.intercept = _logistic(rated[RATIO].to_numpy(float), rated["toxic"].to_numpy(float))
+    return model
 
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ratios = model.ratios(batch.column(0).cast(pa.binary()).to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.array(ratios), batch.column(1)], ["ratio", "toxic"])
 
-    sample = labelled.where(held).limit(CALIBRATION_ROWS).mapInArrow(rate, "ratio double, toxic int").toPandas()
-    model.slope, model.intercept = _logistic(sample["ratio"].to_numpy(float), sample["toxic"].to_numpy(float))
-    return model
+def _known_parts(texts: DataFrame, common: dict[bytes, float]) -> DataFrame:
+    """For each text a row with its number of words and the sum of the common ones' weights, and one for each other word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place, others, amounts, sizes = [], [], [], []
+            for row, text in enumerate(batch.column(1).cast(pa.binary()).to_pylist()):
+                words = text_words(text)
+                found = [common.get(word) for word in words]
+                rest = Counter([w for w, x in zip(words, found, strict=True) if x is None]) if None in found else {}
+                place += [row] * (1 + len(rest))
+                others += [None, *rest]
+                amounts += [sum([x for x in found if x is not None]) if rest else sum(found), *rest.values()]
+                sizes += [len(words), *[0] * len(rest)]
+            units = pa.array(others, pa.binary()).cast(pa.string())
+            columns = [batch.column(0).take(pa.array(place, pa.int64())), units, pa.array(amounts, pa.float64()), pa.array(sizes, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["text_key", "word", "amount", "size"])
+
+    return texts.mapInArrow(run, "text_key string, word string, amount double, size long")
+
+
+def _with_ratios(docs: DataFrame, model: ToxicityModel, text_col: str) -> DataFrame:
+    """``docs`` with ``RATIO``, the mean log likelihood ratio of the text's words; 0 for a text without words.
+
+    Copies of a text share a key: their sums and their numbers of words grow alike, so the mean stays.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    keyed = docs.withColumn(TEXT_KEY, F.sha2(text, 256))
+    parts = _known_parts(keyed.select(TEXT_KEY, text.alias("text")), model.common)
+    parts = write_and_reload(parts, f"{new_run_dir(docs.sparkSession, 'toxicity')}/parts")
+    rare = parts.where("word is not null")
+    levels = [F.col("word"), *(F.substring("word", 1, size) for size in STEMS)]
+    units = F.explode(F.array(*(F.struct(F.lit(k).alias("level"), u.alias("unit")) for k, u in enumerate(levels))))
+    spelled = rare.select("word").distinct().select("word", units.alias("u")).select("word", "u.*")
+    known = spelled.join(model.weights, ["level", "unit"]).groupBy("word").agg(F.min_by("weight", "level").alias("weight"))
+    weight = F.coalesce("weight", F.lit(float(np.log1p(-TOXIC_SHARE))))  # of a word with no known part
+    rated = rare.join(known, "word", "left").select("text_key", (F.col("amount") * weight).alias("amount"), "size")
+    sums = parts.where("word is null").select("text_key", "amount", "size").union(rated).groupBy("text_key")
+    ratios = sums.agg((F.sum("amount") / F.greatest(F.sum("size"), F.lit(1))).alias(RATIO))
+    return keyed.join(ratios, F.col(TEXT_KEY) == F.col("text_key"), "left").drop(TEXT_KEY, "text_key")
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
@@ -200,14 +213,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     of a log likelihood ratio of 0.  Every row is scored, repeated ones alike.  An empty table gives
     an empty result.  Columns of ``docs`` named ``score`` or ``predicted`` are replaced.
     """
-    kept = docs.drop("score", "predicted")
-    place = kept.columns.index(text_col)
-    schema = StructType([*kept.schema, StructField("score", DoubleType()), StructField("predicted", IntegerType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = model.scores(batch.column(place).cast(pa.binary()).to_pylist())
-            columns = [*batch.columns, pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, schema.names)
-
-    return kept.mapInArrow(run, schema)
+    rated = _with_ratios(docs.drop("score", "predicted"), model, text_col)
+    place = F.greatest(F.least(F.col(RATIO) * model.slope + model.intercept, F.lit(50.0)), F.lit(-50.0))
+    scored = rated.withColumn("score", 1 / (1 + F.exp(-place))).drop(RATIO)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -163,6 +163,17 @@ def test_toxic_texts_are_told_apart_on_held_out_rows(spark):
     assert kneser_ney_toxicity.fit_toxicity(docs, labels.limit(0)).scores([b"x"]).shape == (1,)
 
 
+def test_words_that_share_a_slot_all_keep_their_weight(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney_toxicity, "COMMON_SLOTS", 4)
+    rows = [(k, f"plain{k % 7} word{k % 5} and" + (f" vile{k % 50:02}x" if k % 2 else f" kind{k % 50:02}x"), k % 2) for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = kneser_ney_toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    kept = {r.unit for r in model.weights.where("level = 0").collect()}
+    assert len(model.common) <= 4 < len(kept) and {"and", "plain0", "word0"} <= kept
+    found = kneser_ney_toxicity.score_toxicity(docs, model).collect()
+    assert len(found) == 600 and all(r.predicted == r.toxic for r in found)
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = [
         (1, 0, "a", "find", '{"q": "x", "n": 2}', []),
