@@ -145,6 +145,18 @@ def test_benchmark_passages_are_found_and_others_left(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1000 + k, k) for k in range(20)} | {(1020, 0)}
 
 
+def test_long_benchmark_items_are_found_whole(spark):
+    rng = np.random.default_rng(8)
+    words = [f"w{k}" for k in range(3000)]
+    items = [(k, " ".join(rng.choice(words, n))) for k, n in enumerate((300, 700, 900, 2500))]
+    docs = [(k, " ".join([*rng.choice(words, 150), text, *rng.choice(words, 333)])) for k, text in items]
+    docs += [(10 + k, " ".join(rng.choice(words, 1500))) for k in range(20)]
+    found = semantic_decontamination.find_benchmark_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {(r.doc_id, r.item_id, r.overlap) for r in found.collect()} == {(k, k, 1.0) for k in range(4)}
+
+
 def test_toxic_texts_are_told_apart_on_held_out_rows(spark):
     rng = np.random.default_rng(6)
     words, bad = [f"word{k}" for k in range(400)], ["vilething", "vileperson", "nastyfool"]
