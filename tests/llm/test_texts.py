@@ -157,6 +157,33 @@ def test_long_benchmark_items_are_found_whole(spark):
     assert {(r.doc_id, r.item_id, r.overlap) for r in found.collect()} == {(k, k, 1.0) for k in range(4)}
 
 
+def test_rewordings_and_short_items_are_found_as_by_comparing_all(spark):
+    rng = np.random.default_rng(9)
+    words = [f"w{k}" for k in range(1500)]
+    sizes = [1, 2, 3, 5, 7] + rng.integers(8, 70, 95).tolist()
+    items = [[f"rare{k}" if n < 3 else w for w in rng.choice(words, n)] for k, n in enumerate(sizes)]
+    docs = []
+    for k, item in enumerate(items):
+        for kept in (0.6, 0.7, 0.8, 1.0):
+            body, answer = item[:-5], item[-5:]
+            changed = rng.permutation(len(body))[: int((1 - kept) * len(item))] if len(item) >= 8 else []
+            body = [rng.choice(words) if i in changed else w for i, w in enumerate(body)]
+            docs.append((len(docs), k, [*rng.choice(words, rng.integers(20, 90)), *body, *answer, *rng.choice(words, 60)]))
+    numbers = {w: k for k, w in enumerate({w for item in items for w in item})}
+    wanted = set()
+    for doc, k, text in docs:
+        item, near = [numbers[w] for w in items[k]], [numbers.get(w, -1) for w in text]
+        overlap, answered = (semantic_decontamination.common_subsequence(x, near) / len(x) for x in (item, item[-5:]))
+        if overlap >= 0.8 or overlap >= 0.6 and answered == 1:
+            wanted.add((doc, k))
+    clean = [(-k, " ".join(rng.choice(words, 200))) for k in range(1, 3000)]
+    table = spark.createDataFrame([*clean, *((doc, " ".join(text)) for doc, _, text in docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in semantic_decontamination.find_benchmark_passages(table, benchmark).collect()}
+    missed = wanted - found
+    assert len(wanted) > 380 and len(missed) <= 0.01 * len(wanted), (len(wanted), sorted(missed))
+
+
 def test_toxic_texts_are_told_apart_on_held_out_rows(spark):
     rng = np.random.default_rng(6)
     words, bad = [f"word{k}" for k in range(400)], ["vilething", "vileperson", "nastyfool"]
