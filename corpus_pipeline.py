@@ -17,6 +17,8 @@ from paxcast.llm import complement_packing, guess_cost, kneser_ney_toxicity, sem
 from paxcast.llm.jobs import BYTE_END_ID, BYTE_TOKENIZER, tokenizer_path
 from paxcast.storage import new_run_dir, table_path, write_and_reload
 
+ROW = "_row"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that are rated ordinary; the models learn from all labelled ones."""
@@ -24,19 +26,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return kneser_ney_toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
 
 
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, written so that it stays the same when read again."""
+    return write_and_reload(docs.withColumn(ROW, F.monotonically_increasing_id()), f"{new_run_dir(spark, 'rows')}/rows")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    groups = simhash_trie.near_duplicate_groups(docs)
-    later = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates, the first one."""
+    rows = _with_row_keys(spark, docs)
+    groups = simhash_trie.near_duplicate_groups(rows, ROW)
+    return rows.join(groups.where(F.col(ROW) != F.col("component_id")).select(ROW), ROW, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that hold no benchmark passage."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    leaks = semantic_decontamination.find_benchmark_passages(docs, benchmark).select("doc_id").distinct()
-    leaks = write_and_reload(leaks, f"{new_run_dir(spark, 'leaks')}/ids")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = _with_row_keys(spark, docs)
+    leaks = semantic_decontamination.find_benchmark_passages(rows, benchmark, ROW).select(ROW).distinct()
+    leaks = write_and_reload(leaks, f"{new_run_dir(spark, 'leaks')}/rows")
+    return rows.join(leaks, ROW, "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
