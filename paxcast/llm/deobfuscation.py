@@ -33,7 +33,12 @@ FOLDED = re.compile(f"[{re.escape(''.join(LOOK_ALIKES))}]")
 
 DIGITS = {word: str(k) for k, word in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 _DIGIT = f"(?:{'|'.join(DIGITS)})"
-SPELLED = re.compile(rf"\b(plus[\s-]+)?({_DIGIT}(?:[\s,-]+{_DIGIT}){{3,}})\b", re.IGNORECASE | re.ASCII)
+_PART = rf"(?:\b{_DIGIT}\b|[0-9]++)"
+_BETWEEN = r"[\s,.()\[\]-]++(?:dot[\s,.()\[\]-]++)?"
+#: Digits in words and figures side by side, and the groups of words among them.
+NUMBER = re.compile(rf"(?<![0-9])(?:\bplus[\s-]+|\+[\s(]*)?{_PART}(?:{_BETWEEN}{_PART}){{3,}}", re.IGNORECASE | re.ASCII)
+SPELLED = re.compile(rf"\b(plus[\s-]+(?=[0-9]|{_DIGIT}\b))?((?:{_DIGIT}(?:[\s,-]+{_DIGIT})*\b)?)", re.IGNORECASE | re.ASCII)
+ANY_DIGIT = re.compile(rf"\b{_DIGIT}\b", re.IGNORECASE | re.ASCII)
 BRACKETED = re.compile(r"\x20?[\[({<]\x20?(at|@|dot|\.)\x20?[\])}>]\x20?", re.IGNORECASE | re.ASCII)
 SPOKEN_AT = re.compile(r"(?<=[A-Za-z0-9])\x20at\x20(?=[A-Za-z0-9-]+\x20?(?:\x20dot\x20|[\[({<]\x20?(?:dot|\.)))", re.IGNORECASE | re.ASCII)
 SPOKEN_DOT = re.compile(r"(?<=[A-Za-z0-9])\x20dot\x20(?=[A-Za-z0-9])", re.IGNORECASE | re.ASCII)
@@ -104,11 +109,21 @@ class Rewritten:
         )
 
 
+def _aside(text: str, match: re.Match, number: re.Match) -> bool:
+    """Whether a single word at the edge, parted by a space alone, is prose: "call 555 2186 one day"."""
+    if match[1] or not match[2].isalpha():
+        return False
+    first, last = match.start() == number.start(), match.end() == number.end()
+    return first and text[match.end() : match.end() + 2].strip().isdigit() or last and text[max(match.start() - 2, 0) : match.start()].strip().isdigit()
+
+
 def _changes(text: str) -> list[tuple[int, int, str]]:
     found = []
-    for match in SPELLED.finditer(text):
-        digits = "".join(DIGITS[word] for word in re.findall(_DIGIT, match[2].lower()))
-        found.append((*match.span(), ("+" if match[1] else "") + digits))
+    for number in NUMBER.finditer(text) if ANY_DIGIT.search(text) else ():
+        for match in SPELLED.finditer(text, *number.span()):
+            digits = "".join(DIGITS[word] for word in re.findall(_DIGIT, match[2].lower()))
+            if match[0] and not _aside(text, match, number):
+                found.append((*match.span(), ("+" if match[1] else "") + digits))
     if HINT.search(text):
         signs = {"at": "@", "@": "@", "dot": ".", ".": "."}
         found += [(*match.span(), signs[match[1].lower()]) for match in BRACKETED.finditer(text)]

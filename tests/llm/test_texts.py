@@ -91,6 +91,11 @@ def test_plain_personal_data_follows_the_patterns():
         ("é write bob [at] mail dot example (dot) com now", "bob [at] mail dot example (dot) com"),
         ("call plus one four five six five five five two one eight six now", "plus one four five six five five five two one eight six"),
         ("to bоb@mаil.com", "bоb@mаil.com"),
+        ("host one nine two dot one six eight dot one dot one is up", "one nine two dot one six eight dot one dot one"),
+        ("host 192 dot one six eight dot 1 dot one is up", "192 dot one six eight dot 1 dot one"),
+        ("call plus one (four five six) 555 two one eight six now", "plus one (four five six) 555 two one eight six"),
+        ("call +1 four five six 555-2186 now", "+1 four five six 555-2186"),
+        ("card 4111 one one one one 1111 1111 ok", "4111 one one one one 1111 1111"),
         ("look at example.com", None),
         ("meet at one or two", None),
     ],
@@ -108,6 +113,11 @@ def test_secrets_and_their_cost():
     assert max(cheap) < 20 < 45 < guess_cost.guess_bits("b7Qz7aa4a5fcc78305")
 
 
+def test_a_word_beside_a_number_is_no_part_of_it():
+    text = "call +1 (456) 555-2186 one day, or 1.2.3.4 two"
+    assert [text[a:b] for _, a, b in deobfuscation.find_personal_data(text)[1]] == ["1.2.3.4", "+1 (456) 555-2186"]
+
+
 def test_digests_of_odd_rows(spark, odd):
     for digests in (deobfuscation.personal_data_digests, guess_cost.secret_digests):
         rows = digests(odd).collect()
