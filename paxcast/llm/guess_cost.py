@@ -3,7 +3,8 @@
 Basic spans have a fixed shape: an assignment to a credential name, an access key id, a long run of
 hexadecimal digits.  Beyond those, the value behind a wider range of credential names counts as a
 secret when guessing it is expensive.  The cost, in bits, is that of the cheapest way to cut
-the value into common words, dates, repeats, keyboard walks and characters tried one by one.
+the value into common words, dates, repeats, keyboard walks and characters tried one by one.  Where a
+value has no digits it may be prose: then anything that reads like a word costs what a word does.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ COMMON_WORDS = (
     "password pass admin root user login welcome letmein secret master dragon monkey shadow sunshine princess football "
     "baseball iloveyou love hello test guest changeme default qwerty abc summer winter spring autumn monday friday "
     "superman batman trustno freedom whatever computer internet server service system manager example sample dummy "
-    "placeholder your token key api value none null true false required missing enter here the and for with"
+    "placeholder your token key api value none null true false required missing enter here the and for with "
+    "http https www com org net html"
 ).split()
 WORD_BITS = {word: log2(rank + 2) for rank, word in enumerate(COMMON_WORDS)}
 LONGEST_WORD = max(map(len, COMMON_WORDS))
@@ -47,6 +49,12 @@ CHECK_EVERY = 32
 WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 STEPS = {pair for row in WALKS for line in (row, row[::-1]) for pair in zip(line, line[1:], strict=False)}
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
+#: Pieces of prose: text in other scripts, words (also in camel case), signs.
+PIECE = re.compile(r"[^\x00-\x7f]+|[A-Z]?[a-z]+|[A-Z]+|[^A-Za-z]", re.ASCII)
+UNSPEAKABLE = re.compile(r"[^aeiouy]{5}|[aeiouy]{4}")
+VOWEL = re.compile(r"[aeiouy]")
+PROSE_SIGNS = frozenset("-./_:'()[]{}!?*\\|=")
+LETTER_BITS, WORD_MOST_BITS = 2.5, 20.0
 YEAR_BITS, DAY_BITS, WALK_START_BITS = log2(120), log2(366), log2(47)
 
 
@@ -94,6 +102,28 @@ def guess_bits(value: str, enough: float = inf) -> float:
     return best[-1]
 
 
+def prose_bits(value: str, enough: float = inf) -> float:
+    """Bits of ``value`` as words and the signs between them; stops once there are ``enough``."""
+    bits = 0.0
+    for piece in PIECE.findall(value):
+        lower = piece.lower()
+        if piece in PROSE_SIGNS:
+            bits += 1
+        elif not piece.isascii() or VOWEL.search(lower) and not UNSPEAKABLE.search(lower):
+            bits += min(LETTER_BITS * len(piece) + (piece != lower), WORD_MOST_BITS, WORD_BITS.get(lower, inf))
+        else:
+            bits += guess_bits(piece, enough)
+        if bits >= enough:
+            return enough
+    return bits
+
+
+def _hard_to_guess(value: str) -> bool:
+    if guess_bits(value, MIN_GUESS_BITS) < MIN_GUESS_BITS:
+        return False
+    return any(c.isdigit() for c in value) and any(c.isalpha() for c in value) or prose_bits(value, MIN_GUESS_BITS) >= MIN_GUESS_BITS
+
+
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Basic spans, and these with the hard-to-guess values (kind ``guess``), by start and then kind."""
     basic = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
@@ -107,16 +137,11 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
         start, end = match.span(1)
         before = bisect_left(starts, end)
         free = not before or reach[before - 1] <= start
-        if free and _mixed(match[1]) and guess_bits(match[1], MIN_GUESS_BITS) >= MIN_GUESS_BITS:
+        if free and _hard_to_guess(match[1]):
             more.append(("guess", start, end))
     return basic, sorted(basic + more, key=lambda span: (span[1], order[span[0]])) if more else basic
 
 
-def _mixed(value: str) -> bool:
-    """Prose puts ordinary words behind "token" too; a secret mixes letters with digits or signs."""
-    return any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-
-
 def secret_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, n_assign, n_access, n_hex, base_sha256, spans)`` for each row of ``docs``.
 

@@ -118,6 +118,20 @@ def test_a_word_beside_a_number_is_no_part_of_it():
     assert [text[a:b] for _, a, b in deobfuscation.find_personal_data(text)[1]] == ["1.2.3.4", "+1 (456) 555-2186"]
 
 
+@pytest.mark.parametrize("value", ["Tr$ubador&Zebra", "kXqPzL#mTrWvB", "%&$!#@^~+&$#@"])
+def test_passwords_without_digits_are_masked(value):
+    """The passwords are made up for the test."""
+    assert guess_cost.mask_text(f"password: {value} end") == "password: [SECRET] end"
+
+
+@pytest.mark.parametrize(
+    "text",
+    ["the token authentication fails", "a secret state-of-the-art place", "password (required): none", "Das Passwort, token Geschwindigkeitsbegrenzung", "password は日本語の文章です。長い文。"],
+)
+def test_prose_behind_credential_names_stays(text):
+    assert guess_cost.mask_text(text) == text
+
+
 def test_digests_of_odd_rows(spark, odd):
     for digests in (deobfuscation.personal_data_digests, guess_cost.secret_digests):
         rows = digests(odd).collect()
