@@ -35,6 +35,7 @@ TOXIC_SHARE = 0.01
 STEMS = (6, 4)
 CALIBRATION_PARTS = 3
 CALIBRATION_ROWS = 50_000
+SAMPLE_STEPS = 1_000_000_000
 COMMON_SLOTS = 1 << 18
 TEXT_KEY, RATIO = "_text_key", "_ratio"
 
@@ -124,14 +125,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Learn from the texts of ``docs`` that ``labels`` (``id_col``, ``toxic`` 0 or 1) marks.
 
     All labelled texts count, but for one in ``CALIBRATION_PARTS`` by a hash of the text: from those
-    at most ``CALIBRATION_ROWS`` set the curve.  All words and stems stay in the written table of
+    about ``CALIBRATION_ROWS`` at most, picked by a hash of id and text, set the curve.  All words and stems stay in the written table of
     weights; of the words in each of ``COMMON_SLOTS`` hash slots, the most frequent one is common.
     Without texts of both classes every score is the share of toxic texts.
     """
     marks = labels.where(F.col("toxic").isin(0, 1)).select(F.col(id_col).alias("id"), F.col("toxic").cast("int"))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     base = new_run_dir(docs.sparkSession, "toxicity")
-    labelled = texts.join(marks, "id").select("text", "toxic")
+    labelled = texts.join(marks, "id")
     held = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_PARTS)) == 0
     words = write_and_reload(_word_counts(labelled.where(~held)), f"{base}/words")
     weights = write_and_reload(_log_ratios(words), f"{base}/weights")
@@ -139,7 +140,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     common = slots.agg(F.max_by(F.struct("unit", "weight"), F.struct("n", "unit")).alias("e")).select("e.*").toPandas()
     model = ToxicityModel(weights, dict(zip(common["unit"].str.encode("utf-8"), common["weight"].tolist(), strict=True)))
 
-    sample = write_and_reload(labelled.where(held).limit(CALIBRATION_ROWS), f"{base}/sample")
+    share = min(1.0, CALIBRATION_ROWS / max(labelled.where(held).count(), 1))
+    spread = F.pmod(F.xxhash64("id", "text"), F.lit(SAMPLE_STEPS)) < int(np.ceil(share * SAMPLE_STEPS))
+    sample = write_and_reload(labelled.where(held & spread).select("text", "toxic"), f"{base}/sample")
     rated = _with_ratios(sample, model, "text").select(RATIO, "toxic").toPandas()
     model.slope, model.intercept = _logistic(rated[RATIO].to_numpy(float), rated["toxic"].to_numpy(float))
     return model

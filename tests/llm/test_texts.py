@@ -237,6 +237,15 @@ def test_words_that_share_a_slot_all_keep_their_weight(spark, monkeypatch):
     assert len(found) == 600 and all(r.predicted == r.toxic for r in found)
 
 
+def test_toxicity_is_learned_from_a_table_ordered_by_class(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney_toxicity, "CALIBRATION_ROWS", 20)
+    rows = [(k, f"plain{k} some{k % 9} text" + " vilething" * (k >= 600), int(k >= 600)) for k in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").coalesce(1)
+    model = kneser_ney_toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    assert model.slope > 0
+    assert all(r.predicted == r.toxic for r in kneser_ney_toxicity.score_toxicity(docs, model).collect())
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = [
         (1, 0, "a", "find", '{"q": "x", "n": 2}', []),
