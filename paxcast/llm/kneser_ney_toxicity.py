@@ -1,5 +1,6 @@
-"""Toxicity of texts by two class-conditional Kneser-Ney models.
+"""Toxicity of texts by single words and word stems, with the absolute discounting of Kneser-Ney models.
 
+Word order does not count: a toxic phrase of words that are ordinary one by one is not recognised.
 One model describes the words of toxic texts, the other those of ordinary ones.  Both spell a
 word in three steps: its first four letters, its first six, the whole word.  At each step absolute
 discounting frees a share of the class's own counts, and the pooled counts of both classes fill it,
