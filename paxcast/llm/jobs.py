@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paxcast.llm import (
     complement_packing,
     deobfuscation,
+    filter_audit,
     guess_cost,
     kneser_ney_toxicity,
     link_trust,
@@ -20,11 +21,14 @@ from paxcast.llm import (
     record_files,
     semantic_decontamination,
     simhash_trie,
+    source_mixing,
+    token_alignment,
 )
 from paxcast.storage import new_run_dir, table_path
 
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 2
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 TEST_PARTS = 5
 
 #: The longest rule that fits an address decides.
@@ -96,3 +100,19 @@ def url_verdicts(spark: SparkSession, pages: DataFrame, links: DataFrame) -> Dat
     """Verdicts on all page addresses by ``URL_RULES`` and the links between hosts."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return link_trust.judge_urls(pages, rules, links)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in each order, by language."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of all sources by weight takes from each text."""
+    return source_mixing.mix_sources(_table(spark, data_dir, "documents"))[0]
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in all texts."""
+    docs = _table(spark, data_dir, "documents")
+    return token_alignment.align_token_digests(docs, tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
