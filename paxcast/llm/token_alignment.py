@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +28,10 @@ from paxcast.storage import new_run_dir, write_and_reload
 #: How byte-level BPE parts a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Links and tokens that one task holds at a time; a longer text is held alone.
-LINKS_AT_ONCE = 1_000_000
-TOKENS_AT_ONCE = 500_000
+LINKS_AT_ONCE = 200_000
+TOKENS_AT_ONCE = 100_000
 #: Pairs of ids that are sent to every task, 17 bytes each.
 SENT_PAIRS = 2_000_000
-ID_BYTES = "<u4"
 
 
 def byte_symbols() -> dict[str, int]:
@@ -61,6 +61,10 @@ class TokenizerPair:
         self._b = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         pieces = [(k, self._b.id_to_piece(k)) for k in range(self._b.get_piece_size())]
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self._b.is_byte(k) else p.replace("▁", " ").encode() for k, p in pieces]
+        ids = range(max(len(self.a_bytes), len(self.b_bytes)))
+        #: Each id in decimals before a comma, a bar and a semicolon.
+        self.written = np.array([[f"{k}{sign}".encode() for k in ids] for sign in ",|;"])
+        self.id_type = np.dtype("<u2" if max(len(self.a_bytes), len(self.b_bytes)) <= 1 << 16 else "<u4")
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, bytes]]:
         """Ids of A and B for each text, none where it is empty or its tokens do not add up to it."""
@@ -68,7 +72,7 @@ class TokenizerPair:
             whole = f" {text}".encode() if text else b""
             a = self._a.encode_ordinary(f" {text}") if text else []
             same = whole == b"".join([self.a_bytes[k] for k in a]) == b"".join([self.b_bytes[k] for k in b])
-            yield (np.array(a, ID_BYTES).tobytes(), np.array(b, ID_BYTES).tobytes()) if same else (b"", b"")
+            yield (np.array(a, self.id_type).tobytes(), np.array(b, self.id_type).tobytes()) if same else (b"", b"")
 
 
 @lru_cache(maxsize=1)
@@ -93,11 +97,12 @@ class AlignedTexts:
     """Tokens of several texts, one after another, with their groups and links."""
 
     def __init__(self, pair: TokenizerPair, a: list[bytes], b: list[bytes]):
-        self.n_a, self.n_b = (np.array([len(ids) // 4 for ids in side], np.int64) for side in (a, b))
-        self.a, self.b = (np.frombuffer(b"".join(side), ID_BYTES).astype(np.int64) for side in (a, b))
+        self.n_a, self.n_b = (np.array([len(ids) // pair.id_type.itemsize for ids in side], np.int64) for side in (a, b))
+        self.a, self.b = (np.frombuffer(b"".join(side), pair.id_type).astype(np.int64) for side in (a, b))
         a_lengths, b_lengths = (np.array([len(token) for token in side], np.int64) for side in (pair.a_bytes, pair.b_bytes))
         self.group_a, self.group_b = token_groups(a_lengths[self.a], b_lengths[self.b])
         self.text_a = np.repeat(np.arange(len(a)), self.n_a)
+        self._written = pair.written
         self.b_size, self.codes = len(pair.b_bytes), len(pair.a_bytes) * len(pair.b_bytes)
 
         firsts = np.flatnonzero(np.diff(self.group_a, prepend=-1))
@@ -132,8 +137,7 @@ class AlignedTexts:
         order = np.lexsort((side, group))
         ids, side, group = ids[order], side[order], group[order]
         last = np.append((np.diff(side) != 0) | (np.diff(group) != 0), True)[: len(ids)]
-        signs = np.array([",", "|", ",", ";"], "S1")[2 * side + last]
-        written = np.strings.add(ids.astype(f"S{len(str(max(self.codes // self.b_size, self.b_size)))}"), signs)
+        written = self._written[last * (1 + side), ids]
         ends = np.cumsum(self.n_a + self.n_b)
         return [written[end - n : end].tobytes().translate(None, b"\0")[:-1].decode() for end, n in zip(ends, self.n_a + self.n_b, strict=True)]
 
@@ -141,11 +145,11 @@ class AlignedTexts:
 def _aligned(batches: Iterator[pa.RecordBatch], pair: TokenizerPair) -> Iterator[tuple[pa.RecordBatch, AlignedTexts]]:
     """Batches of encoded texts in slices of about ``TOKENS_AT_ONCE`` tokens of A, with their alignment."""
     for batch in batches:
-        a, b = batch.column("a").to_pylist(), batch.column("b").to_pylist()
-        slices = np.cumsum([len(ids) // 4 for ids in a]) // TOKENS_AT_ONCE
-        starts = np.flatnonzero(np.diff(slices, prepend=-1))
-        for start, end in zip(starts, [*starts[1:], len(a)], strict=True):
-            yield batch.slice(start, end - start), AlignedTexts(pair, a[start:end], b[start:end])
+        tokens = pc.binary_length(batch.column("a")).to_numpy() // pair.id_type.itemsize
+        starts = np.flatnonzero(np.diff(np.cumsum(tokens, dtype=np.int64) // TOKENS_AT_ONCE, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(tokens)], strict=True):
+            part = batch.slice(start, end - start)
+            yield part, AlignedTexts(pair, part.column("a").to_pylist(), part.column("b").to_pylist())
 
 
 def encode_twice(
