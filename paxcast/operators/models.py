@@ -10,10 +10,12 @@ Spark jobs and are submitted concurrently from a small thread pool, as MLlib's o
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -25,9 +27,9 @@ from paxcast.operators.metrics import rmse_of
 
 DEFAULT_SEED = 42
 
-# Partitions of every fit's input, in tuning and refit alike.  MLlib gathers histograms from each
-# of them: raise it with the size of the training feed, to about a million rows in each.
-FIT_PARTITIONS = 8
+# Rows in each partition of a fit's input, unless the number of partitions is set.  MLlib gathers
+# histograms from every partition, so small ones cost more than they spread.
+FIT_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,12 @@ def estimator_for(algorithm: str, candidate: Candidate, seed: int = DEFAULT_SEED
     raise ValueError(f"unknown algorithm {algorithm!r}; expected 'rf' or 'gbt'")
 
 
-def deal_for_fit(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+def partitions_for(rows: int) -> int:
+    """Partitions that a fit of ``rows`` rows is dealt into: they grow with the data, not the cluster."""
+    return max(1, -(-rows // FIT_ROWS))
+
+
+def deal_for_fit(df: DataFrame, partitions: int) -> DataFrame:
     """Deal the rows of a fit into ``partitions`` by a hash of their content, in that order.
 
     A seeded forest draws its samples partition by partition, so the same rows must always
@@ -113,6 +120,21 @@ def deal_for_fit(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
     return dealt.sortWithinPartitions("__content").drop("__content")
 
 
+@contextmanager
+def dealt_once(df: DataFrame, partitions: int | None = None) -> Iterator[DataFrame]:
+    """The rows of ``df`` dealt for fits, shared by all fits inside the ``with`` block.
+
+    They are kept on the executors meanwhile, and every fit filters them where they lie: no fit
+    has a shuffle of its own.  ``df`` should be a written table: partitions of a lost executor are
+    dealt again from it, to the same rows.  ``partitions`` is by default one for ``FIT_ROWS`` rows.
+    """
+    dealt = deal_for_fit(df, partitions or partitions_for(df.count())).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield dealt
+    finally:
+        dealt.unpersist()
+
+
 def model_chain(stages: Sequence[Transformer]) -> Pipeline:
     """Chain fitted transformers (indexers, assembler) and a regressor into one estimator."""
     return Pipeline(stages=list(stages))
@@ -150,7 +172,7 @@ def _score_fit(
 ) -> FoldScore:
     fitting = data.where(F.col(fold_col) != fold)
     held_out = data.where(F.col(fold_col) == fold)
-    model = make(candidate).fit(deal_for_fit(fitting))
+    model = make(candidate).fit(fitting)
     scored = model.transform(held_out)
     row = scored.agg(F.count(F.lit(1)).alias("n"), rmse_of(scored, label).alias("rmse")).first()
     rmse = None if row["rmse"] is None else float(row["rmse"])
@@ -170,8 +192,7 @@ def fold_scores(
 
     Each (candidate, fold) pair is one fit plus one aggregate job; only the two resulting
     numbers come back to the driver.  ``parallelism`` is the number of fits at a time and does
-    not change the scores.  ``data`` should be a written input, partitioned by ``fold_col``:
-    every fit reads the folds that it needs.
+    not change the scores.  ``data`` should come from ``dealt_once``, which all fits then share.
     """
     tasks = [(i, c, f) for i, c in enumerate(grid) for f in range(k)]
     concurrent = max(1, min(parallelism, len(tasks)))

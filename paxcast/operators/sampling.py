@@ -33,7 +33,7 @@ def keyed_sample(
     """Keep rows whose key hash fraction is below ``fraction``; stable under repartitioning."""
     if not 0.0 <= fraction <= 1.0:
         raise ValueError(f"sample fraction must lie in [0, 1], got {fraction}")
-    return df.where(hash_fraction(key, salt) < F.lit(fraction))
+    return df if fraction == 1.0 else df.where(hash_fraction(key, salt) < F.lit(fraction))
 
 
 def assign_split(

@@ -45,6 +45,9 @@ class ForecastConfig:
     test_sample: float = 1.0
     seed: int = models.DEFAULT_SEED
     parallelism: int = 4
+    # Partitions of the rows that all fits share; ``None`` makes one for ``models.FIT_ROWS`` rows.
+    # Scores depend on this number, but not on the cores that work on them.
+    fit_partitions: int | None = None
     vocabulary_source: str = "both"
     # Category columns whose index the trees split as a set of values.  All others enter as
     # their frequency rank, an ordered number.
@@ -94,7 +97,7 @@ class PreparedInputs:
     categorical: list[str]
     indexer: encoding.VocabularyIndexer | None
     bins: list[int]
-    vocabularies: encoding.VocabularyIndexer  # of both feeds, also where no input is a category
+    vocabularies: encoding.VocabularyIndexer | None  # the indexer, or the ones asked for besides
 
 
 @dataclass
@@ -120,38 +123,47 @@ def categorical_inputs(feature_set: list[str]) -> list[str]:
     return [f[: -len(suffix)] for f in feature_set if f.endswith(suffix)]
 
 
-def prepare_feed(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+def _row_key(config: ForecastConfig):
+    """One column that identifies a row: splits, folds and samples follow it."""
+    keys = config.key_columns
+    return F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys))
+
+
+def prepare_feed(df: DataFrame, fraction: float, config: ForecastConfig) -> DataFrame:
     """Clean, sample and featurize one feed (cleaning runs before any feature)."""
-    return features.featurize(sampling.sample_fraction(cleaning.clean(df), fraction, seed))
+    keyed = cleaning.clean(df).withColumn("__key", _row_key(config))
+    return features.featurize(sampling.keyed_sample(keyed, fraction, key="__key").drop("__key"))
+
 
+def prepare(
+    train_raw: DataFrame, test_raw: DataFrame, config: ForecastConfig, all_vocabularies: bool = False
+) -> PreparedInputs:
+    """Stages 1-3: featured inputs, keyed split and folds, vocabularies and bins.
 
-def prepare(train_raw: DataFrame, test_raw: DataFrame, config: ForecastConfig) -> PreparedInputs:
-    """Stages 1-3: featured inputs, keyed split and folds, vocabularies and bins."""
+    Vocabularies are fitted where inputs are categories; ``all_vocabularies`` fits those of the
+    forest's categories also where none is.
+    """
     config.validate()
     feats = config.resolved_features()
     cats = categorical_inputs(feats)
-    train = prepare_feed(train_raw, config.train_sample, config.seed)
-    test = prepare_feed(test_raw, config.test_sample, config.seed + 1)
-    keyed, key = train, config.key_columns[0]
-    if len(config.key_columns) > 1:
-        key = "__key"
-        keyed = train.withColumn(key, F.to_json(F.struct(*config.key_columns)))
-    train = sampling.assign_folds(sampling.assign_split(keyed, key=key), config.folds, key=key).drop("__key")
-
-    indexer, bins = None, config.bins
+    train = prepare_feed(train_raw, config.train_sample, config)
+    test = prepare_feed(test_raw, config.test_sample, config)
+    keyed = sampling.assign_split(train.withColumn("__key", _row_key(config)), key="__key")
+    train = sampling.assign_folds(keyed, config.folds, key="__key").drop("__key")
+
+    bins, fitted = config.bins, None
     sets = [c for c in cats if c in config.category_sets]
-    vocabulary_columns = cats or preset.FOREST_CATEGORICAL
-    base = train if config.vocabulary_source == "train" else encoding.category_union(train, test, vocabulary_columns)
-    fitted = encoding.fit_indexer(base, vocabulary_columns, sets)
-    if cats:
-        indexer = fitted
-        if bins is None:
-            bins = [encoding.required_bins(max(fitted.sizes.values()))]
-        elif sets and min(bins) <= max(fitted.sizes[c] for c in sets):
-            raise ValueError(f"maxBins {min(bins)} is too small for the categories split as sets")
+    vocabulary_columns = cats or (preset.FOREST_CATEGORICAL if all_vocabularies else [])
+    if vocabulary_columns:
+        base = train if config.vocabulary_source == "train" else encoding.category_union(train, test, vocabulary_columns)
+        fitted = encoding.fit_indexer(base, vocabulary_columns, sets)
+    if cats and bins is None:
+        bins = [encoding.required_bins(max(fitted.sizes.values()))]
+    elif sets and min(bins) <= max(fitted.sizes[c] for c in sets):
+        raise ValueError(f"maxBins {min(bins)} is too small for the categories split as sets")
     if bins is None:
         bins = list(preset.DEFAULT_BINS)
-    return PreparedInputs(train, test, feats, cats, indexer, list(bins), fitted)
+    return PreparedInputs(train, test, feats, cats, fitted if cats else None, list(bins), fitted)
 
 
 def preparation_stages(prepared: PreparedInputs) -> list:
@@ -189,7 +201,7 @@ def run_forecast(
     single_file: bool = False,
 ) -> ForecastResult:
     """Run the whole workflow; write predictions (CSV) and report (Parquet) when paths are given."""
-    prepared = prepare(train_raw, test_raw, config)
+    prepared = prepare(train_raw, test_raw, config, all_vocabularies=True)
     widest = max(prepared.vocabularies.sizes.values()) if prepared.categorical else 0
     if config.bins is not None and min(config.bins) < widest:
         raise ValueError(f"maxBins {min(config.bins)} is below {widest}, the largest vocabulary")
@@ -197,19 +209,15 @@ def run_forecast(
 
     # One materialized copy of the model input serves every fit and the final scoring.
     work = new_run_dir(spark, "forecast-input")
-    table = write_and_reload(
-        model_input(prepared, prepared.train, [*config.key_columns, "split", "fold"]), work, ["split", "fold"]
-    )
-    train_rows = table.where(F.col("split") == "train")
+    table = write_and_reload(model_input(prepared, prepared.train, [*config.key_columns, "split", "fold"]), work)
 
     def make(c: models.Candidate):
         return models.estimator_for(config.algorithm, c, config.seed)
 
-    scores = models.fold_scores(
-        make, grid, train_rows, config.folds, parallelism=config.parallelism
-    )
-    best, best_score = models.best_candidate(scores, grid)
-    best_model = make(best).fit(models.deal_for_fit(train_rows))
+    with models.dealt_once(table.where(F.col("split") == "train"), config.fit_partitions) as train_rows:
+        scores = models.fold_scores(make, grid, train_rows, config.folds, parallelism=config.parallelism)
+        best, best_score = models.best_candidate(scores, grid)
+        best_model = make(best).fit(train_rows)
 
     scored = best_model.transform(table)
     split_metrics = metrics.regression_metrics(
@@ -259,6 +267,14 @@ def split_counts(model_table: DataFrame, test_predictions: DataFrame) -> DataFra
     return train_counts.unionByName(test_count)
 
 
+def _feed_counts(feed: DataFrame, name: str) -> DataFrame:
+    """Report rows with the cleaned rows of a feed, and those of them without a scheduled time."""
+    counts = feed.select(
+        F.count(F.lit(1)).cast("double").alias("cleaned"), F.count_if(F.col("sched_ts").isNull()).cast("double").alias("unscheduled")
+    )
+    return counts.unpivot([], ["cleaned", "unscheduled"], "section", "value").withColumn("name", F.lit(name))
+
+
 def run_report(
     spark: SparkSession,
     config: ForecastConfig,
@@ -287,9 +303,6 @@ def run_report(
         ("parameter", "num_category_sets", float(len(config.category_sets))),
     ]
     params += [("vocabulary", c, float(n)) for c, n in prepared.vocabularies.sizes.items()]
-    for name, feed in (("train_feed", prepared.train), ("test_feed", prepared.test)):
-        cleaned, usable = feed.select(F.count(F.lit(1)), F.count("sched_ts")).first()
-        params += [("cleaned", name, float(cleaned)), ("unscheduled", name, float(cleaned - usable))]
     size_name = "num_trees" if config.algorithm == "rf" else "max_iter"
     params += [("parameter", size_name, float(v)) for v in config.resolved_sizes()]
     params += [("parameter", "max_depth", float(v)) for v in config.depths]
@@ -309,8 +322,10 @@ def run_report(
     imp_rows = importances.select(
         F.lit("importance").alias("section"), F.col("feature").alias("name"), F.col("importance").alias("value")
     )
+    feeds = _feed_counts(prepared.train, "train_feed").unionByName(_feed_counts(prepared.test, "test_feed"))
     return (
-        fixed.unionByName(metrics.counts_long(counts))
+        fixed.unionByName(feeds)
+        .unionByName(metrics.counts_long(counts))
         .unionByName(metrics.metrics_long(split_metrics))
         .unionByName(grid_rows)
         .unionByName(imp_rows)

@@ -41,7 +41,12 @@ def _prepared(spark: SparkSession, data_dir: str, config: ForecastConfig) -> Pre
 def _materialized_input(spark: SparkSession, prepared: PreparedInputs) -> DataFrame:
     """Assembled training-feed rows (with split and fold) written once to the shared folder."""
     rows = model_input(prepared, prepared.train, [preset.KEY, "split", "fold", preset.LABEL + "_raw"])
-    return write_and_reload(rows, new_run_dir(spark, "model-input"), ["split", "fold"])
+    return write_and_reload(rows, new_run_dir(spark, "model-input"))
+
+
+def _fit_on_train_split(table: DataFrame, config: ForecastConfig, candidate: models.Candidate):
+    with models.dealt_once(table.where(F.col("split") == "train"), config.fit_partitions) as rows:
+        return models.estimator_for(config.algorithm, candidate, config.seed).fit(rows)
 
 
 def _prepare_with_raw_label(prepared: PreparedInputs) -> PreparedInputs:
@@ -52,10 +57,7 @@ def _prepare_with_raw_label(prepared: PreparedInputs) -> PreparedInputs:
 def _fit_and_score_validation(spark: SparkSession, data_dir: str, config: ForecastConfig, candidate_of) -> DataFrame:
     prepared = _prepare_with_raw_label(_prepared(spark, data_dir, config))
     table = _materialized_input(spark, prepared)
-    candidate = candidate_of(prepared)
-    model = models.estimator_for(config.algorithm, candidate, config.seed).fit(
-        models.deal_for_fit(table.where(F.col("split") == "train"))
-    )
+    model = _fit_on_train_split(table, config, candidate_of(prepared))
     scored = model.transform(table.where(F.col("split") == "validation"))
     return scored.select(
         preset.KEY, F.col(preset.LABEL + "_raw").alias(preset.LABEL), "prediction"
@@ -93,15 +95,13 @@ def fold_rmse(spark: SparkSession, data_dir: str, k: int = preset.DEFAULT_FOLDS)
     config = ForecastConfig(algorithm="gbt", folds=k, bins=[BOOSTED_BINS], parallelism=PARALLELISM)
     prepared = _prepared(spark, data_dir, config)
     table = write_and_reload(
-        model_input(prepared, prepared.train, [preset.KEY, "split", "fold"]),
-        new_run_dir(spark, "model-input"),
-        ["split", "fold"],
+        model_input(prepared, prepared.train, [preset.KEY, "split", "fold"]), new_run_dir(spark, "model-input")
     )
-    train_rows = table.where(F.col("split") == "train")
     grid = [models.Candidate(BOOSTED_ROUNDS, BOOSTED_DEPTH, BOOSTED_BINS)]
-    scores = models.fold_scores(
-        lambda c: models.estimator_for("gbt", c, config.seed), grid, train_rows, k, parallelism=PARALLELISM
-    )
+    with models.dealt_once(table.where(F.col("split") == "train")) as rows:
+        scores = models.fold_scores(
+            lambda c: models.estimator_for("gbt", c, config.seed), grid, rows, k, parallelism=PARALLELISM
+        )
     rmse = spark.createDataFrame([(s.fold, s.rmse) for s in scores], "fold int, rmse double")
     sizes = (
         prepared.train.where(F.col("split") == "train")
@@ -122,28 +122,29 @@ def _forest_grid_config() -> ForecastConfig:
 def _grid_run(spark: SparkSession, data_dir: str, config: ForecastConfig):
     prepared = _prepare_with_raw_label(_prepared(spark, data_dir, config))
     table = _materialized_input(spark, prepared)
-    train_rows = table.where(F.col("split") == "train")
     grid = models.candidates(config.resolved_sizes(), config.depths, prepared.bins)
 
     def make(c):
         return models.estimator_for(config.algorithm, c, config.seed)
 
-    scores = models.fold_scores(make, grid, train_rows, config.folds, parallelism=config.parallelism)
-    return prepared, table, grid, scores, make
+    with models.dealt_once(table.where(F.col("split") == "train"), config.fit_partitions) as rows:
+        scores = models.fold_scores(make, grid, rows, config.folds, parallelism=config.parallelism)
+    return table, grid, scores
 
 
 def grid_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated mean RMSE of every forest grid candidate, the winner marked."""
-    _, _, grid, scores, _ = _grid_run(spark, data_dir, _forest_grid_config())
+    _, grid, scores = _grid_run(spark, data_dir, _forest_grid_config())
     return models.grid_frame(spark, scores, grid)
 
 
 def best_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning forest candidate, its mean CV RMSE, and its validation RMSE after a
     refit on the whole train split."""
-    _, table, grid, scores, make = _grid_run(spark, data_dir, _forest_grid_config())
+    config = _forest_grid_config()
+    table, grid, scores = _grid_run(spark, data_dir, config)
     best, mean_rmse = models.best_candidate(scores, grid)
-    model = make(best).fit(models.deal_for_fit(table.where(F.col("split") == "train")))
+    model = _fit_on_train_split(table, config, best)
     scored = model.transform(table.where(F.col("split") == "validation"))
     err = F.col("label") - F.col("prediction")
     return scored.agg(F.sqrt(F.avg(err * err)).alias("validation_rmse")).select(
@@ -160,8 +161,7 @@ def _forest_on_train_split(spark: SparkSession, data_dir: str):
     prepared = _prepare_with_raw_label(_prepared(spark, data_dir, config))
     table = _materialized_input(spark, prepared)
     candidate = models.Candidate(FOREST_TREES, FOREST_DEPTH, prepared.bins[0])
-    model = models.estimator_for("rf", candidate, config.seed).fit(models.deal_for_fit(table.where(F.col("split") == "train")))
-    return prepared, table, model
+    return prepared, table, _fit_on_train_split(table, config, candidate)
 
 
 def scored_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +205,7 @@ def chained_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     train = features.schedulable(prepared.train.where(F.col("split") == "train"))
     train = train.withColumn(preset.LABEL, F.col(preset.LABEL).cast("double"))
-    fitted = chain.fit(models.deal_for_fit(train))
+    fitted = chain.fit(models.deal_for_fit(train, models.partitions_for(train.count())))
     test = features.schedulable(prepared.test)
     return fitted.transform(test).select(preset.KEY, preset.LABEL, "prediction")
 

@@ -1,6 +1,8 @@
 """Model operators against closed-form results, and the forecast workflow's laws."""
 
 import math
+import subprocess
+import sys
 
 import pytest
 from pyspark.ml.feature import VectorAssembler
@@ -166,3 +168,36 @@ def test_options_of_a_forest_run_without_bins_reach_predictions(spark, small_dir
     options = {"algorithm": "RF", "algo_num_trees": "2", "algo_max_depth": "2", "num_folds": "2"}
     result = run_forecast(spark, read_train(spark, small_dir), read_test(spark, small_dir), config_from_options(options))
     assert result.predictions.count() > 0
+
+
+def test_fits_share_the_dealt_rows_without_a_shuffle(spark):
+    rows = spark.range(1000).select((F.col("id") % 3).cast("int").alias("fold"), F.col("id").cast("double").alias("label"))
+    with models.dealt_once(rows, 4) as dealt:
+        fitting = dealt.where(F.col("fold") != 1)
+        plan = fitting._jdf.queryExecution().executedPlan().toString()
+        assert "InMemoryTableScan" in plan and "Exchange" not in plan.split("InMemoryRelation")[0]
+        assert fitting.rdd.getNumPartitions() == 4 and fitting.count() == 667
+    assert models.partitions_for(1) == 1 and models.partitions_for(10 * models.FIT_ROWS + 1) == 11
+
+
+SCORES = """
+import sys, tempfile
+from pyspark.sql import SparkSession
+from paxcast.operators import models
+from paxcast.plans.forecast import ForecastConfig, run_forecast
+from paxcast.sources.movements import read_test, read_train
+cores, folder = sys.argv[1:]
+spark = SparkSession.builder.master(f"local[{cores}]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", cores).getOrCreate()
+spark.sparkContext.setCheckpointDir(tempfile.mkdtemp())
+config = ForecastConfig(algorithm="rf", sizes=[2], depths=[4], folds=2, fit_partitions=3)
+result = run_forecast(spark, read_train(spark, folder), read_test(spark, folder), config)
+print("SCORES", *[s.rmse for s in result.fold_scores.orderBy("fold").collect()])
+"""
+
+
+def test_scores_do_not_depend_on_the_number_of_cores(small_dir):
+    def scores(cores):
+        done = subprocess.run([sys.executable, "-c", SCORES, str(cores), small_dir], capture_output=True, text=True, check=True)
+        return [float(x) for x in done.stdout.split("SCORES")[1].split()]
+
+    assert scores(2) == pytest.approx(scores(8), rel=1e-9)

@@ -4,6 +4,7 @@
 import pytest
 
 from paxcast.plans import export_jobs, run_options, table_jobs as J
+from paxcast.sources.movements import read_test, read_train
 from tests.comparison import assert_same_rows
 
 CASES = [
@@ -117,6 +118,16 @@ def test_config_from_valid_options():
 
     # Option texts are made up for the test.
     cfg = config_from_options({"algorithm": "GBT", "algo_max_iter": "5,10", "algo_max_depth": "2", "num_folds": "3"})
-    assert (cfg.algorithm, cfg.sizes, cfg.depths, cfg.bins, cfg.folds) == ("gbt", [5, 10], [2], [32], 3)
+    assert (cfg.algorithm, cfg.sizes, cfg.depths, cfg.folds) == ("gbt", [5, 10], [2], 3)
     cfg = config_from_options({"algorithm": "gbt", "algo_num_trees": "3,3", "train_sample": "0.5"})
     assert (cfg.algorithm, cfg.sizes, cfg.train_sample, cfg.test_sample) == ("rf", [3, 3], 0.5, 1.0)
+
+
+@pytest.mark.parametrize("algorithm", ["GBT", "RF"])
+def test_unset_bins_follow_the_inputs(spark, small_dir, algorithm):
+    from paxcast.plans.forecast import prepare
+    from paxcast.plans.run_options import config_from_options
+
+    prepared = prepare(read_train(spark, small_dir), read_test(spark, small_dir), config_from_options({"algorithm": algorithm}))
+    widest = 31 if prepared.indexer is None else max(prepared.indexer.sizes.values())
+    assert prepared.bins == [max(32, widest + 1)] and (prepared.indexer is None) == (algorithm == "GBT")
