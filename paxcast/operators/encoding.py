@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.ml import Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +49,12 @@ def stack_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stacked.where(F.col("category").isNotNull())
 
 
+def stack_values(df: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
+    """Long format ``(column_name, value, *kept)``: each column's value as text, NULL included."""
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+    return df.select(F.inline(F.array(*pairs)), *kept)
+
+
 def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, category, n)``: how often each value of each column occurs."""
     return stack_categories(df, columns).groupBy("column_name", "category").agg(
@@ -159,12 +166,13 @@ def index_by_join(
     return out
 
 
-class VocabularyIndexer(Transformer):
+class VocabularyIndexer(Transformer, MLWritable, MLReadable):
     """Pipeline stage that adds ``<column>_idx``: each value's index in a written vocabulary.
 
     NULL and unseen values get one extra index (the vocabulary size).  The vocabulary is
     joined to the rows (``index_by_join``), so its labels never reach the driver and their
-    number has no limit.  The indices of ``sets`` carry nominal metadata: MLlib's trees split
+    number has no limit.  It is saved beside the stage's settings, so pipelines that hold the stage
+    can be saved and loaded.  The indices of ``sets`` carry nominal metadata: MLlib's trees split
     them as category sets, all others as ordered ranks.  Scores streams as well as tables.
     """
 
@@ -182,6 +190,32 @@ class VocabularyIndexer(Transformer):
         return indexed
 
 
+    def write(self) -> MLWriter:
+        return _IndexerWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _IndexerReader()
+
+
+class _IndexerWriter(MLWriter):
+    def __init__(self, indexer: VocabularyIndexer):
+        super().__init__()
+        self.indexer = indexer
+
+    def saveImpl(self, path: str) -> None:
+        settings = {"columns": self.indexer.columns, "sets": self.indexer.sets}
+        DefaultParamsWriter.saveMetadata(self.indexer, path, self.sparkSession, extraMetadata=settings)
+        self.indexer.vocabulary.write.parquet(f"{path}/vocabulary")
+
+
+class _IndexerReader(MLReader):
+    def load(self, path: str) -> VocabularyIndexer:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        vocab = self.sparkSession.read.parquet(f"{path}/vocabulary")
+        return VocabularyIndexer(vocab, metadata["columns"], metadata["sets"])._resetUid(metadata["uid"])
+
+
 def fit_indexer(df: DataFrame, columns: Sequence[str], sets: Sequence[str] = ()) -> VocabularyIndexer:
     """Fit an indexer mapping each column's values to their frequency rank.
 

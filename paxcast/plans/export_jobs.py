@@ -51,9 +51,9 @@ def header_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_lines(spark: SparkSession, path: str, keep: list[str], run_dir: str) -> DataFrame:
     """Read every export file once and write its numbered, status-tagged lines, partitioned
     by status (``ok``, ``malformed``, ``blank``, ``header``); returns the written table."""
-    files = csv_exports.read_export_files(spark, path)
-    tagged = csv_exports.tag_lines(csv_exports.export_lines(files, keep))
-    return write_and_reload(tagged, f"{run_dir}/lines", ["status"])
+    small = csv_exports.export_lines(csv_exports.read_export_files(spark, path), keep)
+    large = csv_exports.large_file_lines(spark, path, keep, run_dir)
+    return write_and_reload(csv_exports.tag_lines(small.unionByName(large)), f"{run_dir}/lines", ["status"])
 
 
 def ingest_exports(

@@ -7,6 +7,9 @@ both cleaned feeds), and fits MLlib tree ensembles with a fixed seed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,16 +34,21 @@ FOREST_DEPTH = 10
 BOOSTED_ROUNDS = 30
 BOOSTED_DEPTH = 3
 BOOSTED_BINS = 32
+BOOSTED_CANDIDATE = models.Candidate(BOOSTED_ROUNDS, BOOSTED_DEPTH, BOOSTED_BINS)
 PARALLELISM = 8
 
 
+def boosted_config() -> ForecastConfig:
+    return ForecastConfig(algorithm="gbt", bins=[BOOSTED_BINS])
+
+
 def _prepared(spark: SparkSession, data_dir: str, config: ForecastConfig) -> PreparedInputs:
     return prepare(read_train(spark, data_dir), read_test(spark, data_dir), config)
 
 
-def _materialized_input(spark: SparkSession, prepared: PreparedInputs) -> DataFrame:
-    """Assembled training-feed rows (with split and fold) written once to the shared folder."""
-    rows = model_input(prepared, prepared.train, [preset.KEY, "split", "fold", preset.LABEL + "_raw"])
+def _materialized_input(spark: SparkSession, prepared: PreparedInputs, extra: Sequence[str] = ()) -> DataFrame:
+    """Assembled training-feed rows (with split, fold and ``extra``) written once to the shared folder."""
+    rows = model_input(prepared, prepared.train, [preset.KEY, "split", "fold", preset.LABEL + "_raw", *extra])
     return write_and_reload(rows, new_run_dir(spark, "model-input"))
 
 
@@ -54,14 +62,14 @@ def _prepare_with_raw_label(prepared: PreparedInputs) -> PreparedInputs:
     return prepared
 
 
-def _fit_and_score_validation(spark: SparkSession, data_dir: str, config: ForecastConfig, candidate_of) -> DataFrame:
+def _fit_and_score_validation(
+    spark: SparkSession, data_dir: str, config: ForecastConfig, candidate_of, extra: Sequence[str] = ()
+) -> DataFrame:
     prepared = _prepare_with_raw_label(_prepared(spark, data_dir, config))
-    table = _materialized_input(spark, prepared)
+    table = _materialized_input(spark, prepared, extra)
     model = _fit_on_train_split(table, config, candidate_of(prepared))
     scored = model.transform(table.where(F.col("split") == "validation"))
-    return scored.select(
-        preset.KEY, F.col(preset.LABEL + "_raw").alias(preset.LABEL), "prediction"
-    )
+    return scored.select(preset.KEY, F.col(preset.LABEL + "_raw").alias(preset.LABEL), "prediction", *extra)
 
 
 def forest_validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +83,19 @@ def forest_validation_predictions(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def boosted_validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit boosted trees (8 numeric inputs) on the train split; predict every validation row."""
-    config = ForecastConfig(algorithm="gbt", bins=[BOOSTED_BINS])
-    return _fit_and_score_validation(
-        spark,
-        data_dir,
-        config,
-        lambda p: models.Candidate(BOOSTED_ROUNDS, BOOSTED_DEPTH, BOOSTED_BINS),
-    )
+def boosted_validation_predictions(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> DataFrame:
+    """Fit boosted trees (8 numeric inputs) on the train split; predict every validation row.
+
+    ``extra`` names featured columns to carry along.
+    """
+    return _fit_and_score_validation(spark, data_dir, boosted_config(), lambda p: BOOSTED_CANDIDATE, extra)
+
+
+def fitted_boosted_chain(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The boosted trees of ``boosted_validation_predictions`` as a model of featured movements."""
+    prepared = _prepare_with_raw_label(_prepared(spark, data_dir, boosted_config()))
+    model = _fit_on_train_split(_materialized_input(spark, prepared), boosted_config(), BOOSTED_CANDIDATE)
+    return scoring_chain(prepared, model)
 
 
 def fold_rmse(spark: SparkSession, data_dir: str, k: int = preset.DEFAULT_FOLDS) -> DataFrame:

@@ -1,10 +1,11 @@
 """Raw CSV exports of the movement feed: reading, header mapping, line parsing.
 
 Export files are headered, comma-separated text; a field holding commas is enclosed in
-double quotes.  Files are small (a few thousand lines) and many, so each file is read as
-one record (``wholetext``) and split into numbered lines inside its task -- the only way
-to keep each line's position in its file, which identifies a record.  Every further step
-is a column expression: no shuffle, no Python per line.
+double quotes.  A line's number in its file identifies a record.  Most files are small (a few
+thousand lines): each is read as one record (``wholetext``) and split into numbered lines inside
+its task.  A file above ``WHOLE_FILE_BYTES`` is read by many tasks, and its lines are numbered from
+the line counts of its parts.  Every further step is a column expression: no shuffle, no Python per
+line.
 
 Headers are mapped by name, not position: each file's first line is split into names, the
 names are normalized, and each output column takes the field at its name's position.
@@ -16,10 +17,14 @@ nothing, and lines with another field count are reported as malformed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paxcast import preset
+from paxcast.storage import write_and_reload
+
+#: Files up to this size are read whole in one task, larger ones in parts.
+WHOLE_FILE_BYTES = 64 << 20
 
 N_FIELDS = len(preset.MOVEMENT_FIELDS)
 _INTEGER = r"^-?[0-9]+$"
@@ -58,26 +63,54 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per export file: its text (``value``), ``file_path`` and any partition columns."""
-    files = spark.read.text(path, wholetext=True)
+    """One row per small export file: its text (``value``), ``file_path`` and any partition columns."""
+    files = spark.read.text(path, wholetext=True).where(F.col("_metadata.file_size") <= WHOLE_FILE_BYTES)
     return files.withColumn("file_path", F.col("_metadata.file_path"))
 
 
 def export_lines(files: DataFrame, keep: list[str]) -> DataFrame:
     """Numbered lines of each file: ``keep`` columns, ``header``, ``line_no`` (1-based), ``line``.
 
-    A trailing carriage return is removed from every line.
+    A trailing carriage return is removed from every line, a byte-order mark from the header.
     """
     lines = F.split(F.col("value"), "\n", -1)
     exploded = files.select(
         *keep, F.element_at(lines, 1).alias("header"), F.posexplode(lines).alias("pos", "line")
     )
-    return exploded.select(
+    return _clear_ends(exploded.withColumn("line_no", (F.col("pos") + 1).cast("bigint")), keep)
+
+
+def _clear_ends(lines: DataFrame, keep: list[str]) -> DataFrame:
+    header, line = F.regexp_replace("header", "^\ufeff|\r$", ""), F.regexp_replace("line", "\r$", "")
+    return lines.select(*keep, header.alias("header"), "line_no", line.alias("line"))
+
+
+def large_file_lines(spark: SparkSession, path: str, keep: list[str], folder: str) -> DataFrame:
+    """As ``export_lines``, for the files above ``WHOLE_FILE_BYTES``, which many tasks read in parts.
+
+    Lines are written under ``folder`` with the part of the file that they came from and their place
+    in the order of reading.  A line's number is its place within its part, plus the lines of all
+    earlier parts.  The table of parts has a row for each, so it is small beside the lines.
+    """
+    files = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
+    read = files.withColumn("file_path", F.col("_metadata.file_path")).select(
         *keep,
-        F.regexp_replace("header", "\r$", "").alias("header"),
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
+        F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.file_block_start").alias("__part"),
+        F.monotonically_increasing_id().alias("__place"),
+        F.col("value").alias("line"),
+    )
+    lines = write_and_reload(read, f"{folder}/large-files")
+    parts = lines.groupBy("__file", "__part").agg(
+        F.count(F.lit(1)).alias("__size"), F.min("__place").alias("__first"), F.min_by("line", "__place").alias("__line")
+    )
+    in_file = Window.partitionBy("__file").orderBy("__part")
+    earlier = F.sum("__size").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select(
+        "__file", "__part", "__first", F.coalesce(earlier, F.lit(0)).alias("__earlier"), F.first("__line").over(in_file).alias("header")
     )
+    number = F.col("__earlier") + F.col("__place") - F.col("__first") + 1
+    return _clear_ends(lines.join(parts, ["__file", "__part"]).withColumn("line_no", number), keep)
 
 
 def parsed_fields(line: Column) -> Column:

@@ -14,6 +14,7 @@ import pytest
 from paxcast import preset
 from paxcast.plans import export_jobs
 from paxcast.plans.forecast import ForecastConfig
+from paxcast.sources import csv_exports
 
 HEADER = "Sched date local,Actual,Flightnumber,Airline,Arrdep,Intdom,Flt type,Airport1,Ac type,Seats avail,Local,DomDom,DomInt,IntDom,IntIntl,Total"
 SUFFIXED = HEADER.replace("Intdom,", "Intdom5,").replace("IntDom,", "IntDom13,")
@@ -91,6 +92,22 @@ def test_ingest_matches_brute_force(spark, export_dir):
     assert bad == {("a.csv", 6), ("a.csv", 7), ("a.csv", 8), ("a.csv", 9), ("a.csv", 12)}
 
 
+def test_a_file_read_in_parts_gives_the_same_rows(spark, export_dir, monkeypatch, tmp_path):
+    _, files = export_dir
+    files = {**files, "long.csv": [HEADER] + LINES_A[1:] * 40}
+    for name, lines in files.items():
+        _write(str(tmp_path), name, lines)
+    monkeypatch.setattr(csv_exports, "WHOLE_FILE_BYTES", 1000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        rows, rejected = export_jobs.ingest_exports(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = [(os.path.basename(r.file_path), r.line_no, *[r[c] for c in preset.MOVEMENT_COLUMNS]) for r in rows.collect()]
+    assert sorted(got, key=repr) == _brute_force(files)
+    assert rejected.where("file_path LIKE '%long.csv'").count() == 5 * 40
+
+
 def test_duplicate_headers_stay_apart(spark, export_dir):
     root, _ = export_dir
     rows, _ = export_jobs.ingest_exports(spark, root)
