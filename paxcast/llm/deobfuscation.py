@@ -71,7 +71,8 @@ def plain_spans(text: str) -> list[Span]:
     """Addresses and numbers as they stand, by kind and start."""
     found = _emails(text) if "@" in text else []
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append(("ip", *match.span()))
     for match in CARD.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")

@@ -12,7 +12,6 @@ the counts.  The most frequent pairs are sent to all tasks; the other ones are j
 from __future__ import annotations
 
 import hashlib
-import json
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -22,11 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paxcast.llm.byte_level import ByteLevelTokenizer
 from paxcast.llm.record_files import TEXTS_AT_ONCE
 from paxcast.storage import new_run_dir, write_and_reload
 
-#: How byte-level BPE parts a text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Links and tokens that one task holds at a time; a longer text is held alone.
 LINKS_AT_ONCE = 200_000
 TOKENS_AT_ONCE = 100_000
@@ -34,30 +32,14 @@ TOKENS_AT_ONCE = 100_000
 SENT_PAIRS = 2_000_000
 
 
-def byte_symbols() -> dict[str, int]:
-    """The printable character that stands for each byte in a byte-level vocabulary."""
-    shown = [*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [byte for byte in range(256) if byte not in shown]
-    return {chr(byte): byte for byte in shown} | {chr(256 + k): byte for k, byte in enumerate(hidden)}
-
-
 class TokenizerPair:
     """Encodes texts with both tokenizers; knows the bytes of each id."""
 
     def __init__(self, byte_level_path: str, piece_path: str):
         import sentencepiece
-        import tiktoken
-
-        with open(byte_level_path, encoding="utf-8") as file:
-            settings = json.load(file)
-        special, symbols = {token["content"] for token in settings["added_tokens"]}, byte_symbols()
-        vocabulary = {token: k for token, k in settings["model"]["vocab"].items() if token not in special}
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, k in vocabulary.items():
-            self.a_bytes[k] = bytes(symbols[character] for character in token)
-        # Ids ascend in the order of merges, which makes them ranks.
-        ranks = {self.a_bytes[k]: k for k in vocabulary.values()}
-        self._a = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+        self._a = ByteLevelTokenizer(byte_level_path)
+        self.a_bytes = self._a.id_bytes
         self._b = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         pieces = [(k, self._b.id_to_piece(k)) for k in range(self._b.get_piece_size())]
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self._b.is_byte(k) else p.replace("▁", " ").encode() for k, p in pieces]
@@ -70,7 +52,7 @@ class TokenizerPair:
         """Ids of A and B for each text, none where it is empty or its tokens do not add up to it."""
         for text, b in zip(texts, self._b.encode([text or "" for text in texts], num_threads=1), strict=True):
             whole = f" {text}".encode() if text else b""
-            a = self._a.encode_ordinary(f" {text}") if text else []
+            a = self._a.plain_ids(f" {text}") if text else []
             same = whole == b"".join([self.a_bytes[k] for k in a]) == b"".join([self.b_bytes[k] for k in b])
             yield (np.array(a, self.id_type).tobytes(), np.array(b, self.id_type).tobytes()) if same else (b"", b"")
 

@@ -3,16 +3,20 @@
 Most words of a corpus come back again and again.  A text is cut before every single space that
 stands between two other characters; no token of a byte-level or white-space-dropping tokenizer
 crosses such a cut, so each distinct piece is encoded once and its ids are looked up after that.
+Plain byte-level files have a faster encoder, which needs no such table.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
 
 import numpy as np
 
+from paxcast.llm.byte_level import ByteLevelTokenizer, is_byte_level
+
 KEPT_PIECES = 1_000_000
 CUT = re.compile(r"(?<=\S)(?= \S)")
 
@@ -25,7 +29,6 @@ class TokenIds:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._tokenizer.encode_special_tokens = True
         self.vocabulary_size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self._after_space: dict[str, bytes | None] = {}
 
@@ -56,6 +59,8 @@ class TokenIds:
 
 
 @lru_cache(maxsize=2)
-def token_ids(tokenizer_path: str) -> TokenIds:
+def token_ids(tokenizer_path: str) -> TokenIds | ByteLevelTokenizer:
     """One encoder for each tokenizer file and Python process."""
-    return TokenIds(tokenizer_path)
+    with open(tokenizer_path, encoding="utf-8") as file:
+        plain = is_byte_level(json.load(file))
+    return ByteLevelTokenizer(tokenizer_path) if plain else TokenIds(tokenizer_path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from paxcast.llm import filter_audit, jobs, source_mixing, token_alignment
+from paxcast.llm.byte_level import byte_symbols
 from tests.comparison import assert_same_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -114,7 +115,7 @@ def tokenizers():
 def _groups(text, tokenizers):
     """Groups of ids by the byte offsets at which tokens of both tokenizers end."""
     a, b = tokenizers
-    symbols = token_alignment.byte_symbols()
+    symbols = byte_symbols()
 
     def piece_bytes(k):
         hexadecimal = re.fullmatch("<0x(..)>", b.id_to_piece(k))

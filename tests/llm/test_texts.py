@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from paxcast.llm import complement_packing, deobfuscation, guess_cost, jobs, kneser_ney_toxicity, link_trust
 from paxcast.llm import record_files, semantic_decontamination, tool_calls
-from paxcast.llm.token_ids import TokenIds
+from paxcast.llm.token_ids import TokenIds, token_ids
 from paxcast.storage import new_run_dir
 
 ODD_TEXTS = ["", " ", "  a", "a  b c", "a\n b", "a b\n", "x y z", "<|endoftext|> hi", "don't 12 345's \t\tz", " lead", "日本 語", "a b " * 3000, None]
@@ -27,8 +27,9 @@ def odd(spark):
 @pytest.mark.parametrize("name", [jobs.WORD_TOKENIZER, jobs.BYTE_TOKENIZER])
 def test_ids_equal_those_of_the_whole_text(name):
     plain = Tokenizer.from_file(jobs.tokenizer_path(name))
-    plain.encode_special_tokens = True
-    for text, ids in zip(ODD_TEXTS, TokenIds(jobs.tokenizer_path(name)).encode(ODD_TEXTS), strict=True):
+    texts = [*ODD_TEXTS, "see <|endoftext|> here", "a<|endoftext|>b <|startoftext|>", "it's 1234\n\n\tnaïve 😀  --- x" * 50]
+    for text, ids, same in zip(texts, token_ids(jobs.tokenizer_path(name)).encode(texts), TokenIds(jobs.tokenizer_path(name)).encode(texts), strict=True):
+        assert ids == same
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
@@ -77,6 +78,11 @@ def test_plans_keep_all_lengths_and_fill_exact_complements():
     assert complement_packing.plan_sequences({}, 100) == []
 
 
+def test_addresses_with_very_many_zeros():
+    text = "0" * 5000 + ".1.2.3 and " + "9" * 5000 + ".1.2.3"
+    assert deobfuscation.plain_spans(text) == [("ip", 0, 5006)]
+
+
 def test_plain_personal_data_follows_the_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     text = "a@b@c.com, x@y q.r+1@mail-1.example.com. @z.com 1.2.3.4 1.2.3.400, 4111 1111 1111 1111 +1 (456) 555-2186 +12"
