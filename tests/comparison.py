@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["train_flights", "test_flights", "movement_csv_lines", "run_options"]
+TABLES = ["train_flights", "test_flights", "movement_csv_lines", "run_options", "documents", "labels"]
 
 
 def data_root() -> str:
