@@ -1,56 +1,59 @@
-"""Toxicity of texts by single words and word stems, with the absolute discounting of Kneser-Ney models.
-
-Word order does not count: a toxic phrase of words that are ordinary one by one is not recognised.
-One model describes the words of toxic texts, the other those of ordinary ones.  Both spell a
-word in three steps: its first four letters, its first six, the whole word.  At each step absolute
-discounting frees a share of the class's own counts, and the pooled counts of both classes fill it,
-so an expression that is rare in one class says little, and an unseen ending of a known stem says
-what the stem says.
-
-Even a toxic text is mostly ordinary language.  So a word enters with the likelihood of a mix, in
-which ``TOXIC_SHARE`` of a toxic text's words come from the toxic model and the rest from the
-ordinary one.  The mean of log(mix / ordinary) over a text's words is its length-normalised log
-likelihood ratio; a logistic curve, fitted on labelled texts that the models have not seen, turns
-that into a score from 0 to 1.
-
-Every word and stem of the labelled texts has its weight in a table.  Tasks hold the weights of common
-words; each text's counts of all other words are joined to the table.
+"""Toxicity of texts by class-conditional Kneser-Ney models of their words.
+
+One model describes the words of toxic texts, the other those of ordinary ones.  As in the lower order of a
+Kneser-Ney model, a word counts once for each different word that it follows, so one much repeated phrase says
+little.  Absolute discounting frees a share of each class's counts, and the counts of both classes together fill
+it: a word that is rare in both classes is nearly as likely in one as in the other.
+
+Even a toxic text is mostly ordinary language.  So a word enters with the likelihood of a mix, in which
+``TOXIC_SHARE`` of a toxic text's words come from the toxic model and the rest from the ordinary one.  The sum of
+log(mix / ordinary) over a text's words, divided by their number and ``EVEN_WORDS`` more, is its length-normalised
+log likelihood ratio.  A logistic curve, fitted on labelled texts that the models have not seen, turns that into a
+score from 0 to 1.
+
+Every word of the labelled texts has its weight in a table, under a 64-bit hash.  Tasks hold the weights of the
+most frequent words; only if the table has more, the other words of each text are joined to it.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from paxcast.llm.plain_words import text_words
 from paxcast.storage import new_run_dir, write_and_reload
 
 DISCOUNT = 0.75
-TOXIC_SHARE = 0.01
-STEMS = (6, 4)
+TOXIC_SHARE = 0.003
+EVEN_WORDS = 30
 CALIBRATION_PARTS = 3
 CALIBRATION_ROWS = 50_000
 SAMPLE_STEPS = 1_000_000_000
-COMMON_SLOTS = 1 << 18
-TEXT_KEY, RATIO = "_text_key", "_ratio"
+COMMON_WORDS = 1 << 21
+SLICE = 256
+TEXT_KEY, PARTS, RATIO = "_text_key", "_parts", "_ratio"
 
 
 @dataclass
 class ToxicityModel:
-    """Log likelihood ratios of words and stems, and the curve that makes a score of their mean.
+    """Log likelihood ratios of words, and the curve that makes a score of their mean.
 
-    ``weights`` has ``(level, unit, weight, n)``: level 0 for whole words, then one for each of ``STEMS``.
-    ``common`` repeats the weights of common words, to be held in memory.
+    ``weights`` has ``(word, weight, n)`` for each word of the labelled texts, ``word`` being its hash.
+    ``common`` repeats the most frequent words, sorted, with their weights; ``complete`` says that it has them all.
     """
 
     weights: DataFrame
-    common: dict[bytes, float]
+    common: tuple[np.ndarray, np.ndarray]
+    complete: bool
+    unseen: float
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -61,73 +64,70 @@ class ToxicityModel:
         return np.array([row.score for row in score_toxicity(docs, self).orderBy("k").collect()])
 
 
-def _word_counts(labelled: DataFrame) -> DataFrame:
+def word_key(word: bytes) -> int:
+    """The signed 64-bit hash that stands for a word."""
+    return int(np.uint64(xxh64_intdigest(word)).astype(np.int64))
+
+
+def _hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For every few texts the first one's place, the number of words of each, and the hashes of all these words."""
+    for start in range(0, len(texts), SLICE):
+        found = [text_words(text) for text in texts.slice(start, SLICE).cast(pa.binary()).to_pylist()]
+        words = pa.array(list(chain.from_iterable(found)), pa.binary()).dictionary_encode()
+        keys = np.array([xxh64_intdigest(word) for word in words.dictionary.to_pylist()], np.uint64).view(np.int64)
+        yield start, np.array([len(words) for words in found], np.int64), keys[np.asarray(words.indices)]
+
+
+def _followed_words(labelled: DataFrame) -> DataFrame:
+    """``(word, before, toxic)``: which words follow which in the texts of each class, with some repeats."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = np.asarray(batch.column(1))
-            for label in (0, 1):
-                counts: Counter[bytes] = Counter()
-                for text in batch.column(0).filter(pa.array(toxic == label)).cast(pa.binary()).to_pylist():
-                    counts.update(text_words(text))
-                words = pa.array([w.decode("utf-8", "replace") for w in counts], pa.string())
-                own, none = pa.array(counts.values(), pa.int64()), pa.array(np.zeros(len(counts), np.int64))
-                yield pa.RecordBatch.from_arrays([words, *((own, none) if label else (none, own))], ["unit", "toxic", "ordinary"])
-
-    counts = labelled.select("text", "toxic").mapInArrow(run, "unit string, toxic long, ordinary long")
-    return counts.groupBy("unit").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-
-
-def _stems(units: DataFrame, size: int) -> DataFrame:
-    """Counts of the units' first ``size`` letters, with the number of units that continue each."""
-    counts = [F.sum(c).alias(c) for c in ("toxic", "ordinary")]
-    kinds = [F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in ("toxic", "ordinary")]
-    return units.groupBy(F.substring("unit", 1, size).alias("unit")).agg(*counts, *kinds)
-
-
-def _lift(count: Column, total: Column, kinds: Column, pooled: Column) -> Column:
-    """How much likelier a class makes a unit, given what stands before it, than both classes pooled."""
-    seen = (F.greatest(count - DISCOUNT, F.lit(0.0)) + F.least(kinds * DISCOUNT, total) * pooled) / total
-    return F.when(total > 0, seen / pooled).otherwise(1.0)
-
-
-def _weight(ratio: Column) -> Column:
-    return F.log(1 - TOXIC_SHARE + TOXIC_SHARE * ratio)
-
-
-def _log_ratios(words: DataFrame) -> DataFrame:
-    """``(level, unit, weight, n)`` of each word and stem."""
-    levels = [(words, None)]
-    for size in STEMS:
-        levels.append((_stems(levels[-1][0], size), size))
-    roots, size = levels[-1]
-    total = roots.agg(
-        *(F.sum(c).alias(f"all_{c}") for c in ("toxic", "ordinary")),
-        *(F.count_if(F.col(c) > 0).alias(f"all_{c}_kinds") for c in ("toxic", "ordinary")),
-    )
-    parents, found = total.withColumn("all_ratio", F.lit(1.0)), []
-    for level, (units, _) in reversed(list(enumerate(levels))):
-        above = [c for c in parents.columns if c.startswith("all_")]
-        if level == len(levels) - 1:
-            joined = units.join(F.broadcast(parents), how="cross")  # one row of totals
-        else:
-            joined = units.join(parents, F.substring(units["unit"], 1, STEMS[level]) == parents["parent"]).drop("parent")
-        both = F.col("toxic") + F.col("ordinary")
-        pooled = (both + 0.5) / (F.col("all_toxic") + F.col("all_ordinary") + 0.5)
-        lifts = [_lift(F.col(c), F.col(f"all_{c}"), F.col(f"all_{c}_kinds"), pooled) for c in ("toxic", "ordinary")]
-        rated = joined.withColumn("ratio", F.col("all_ratio") * lifts[0] / lifts[1])
-        found.append(rated.select(F.lit(level).alias("level"), "unit", _weight(F.col("ratio")).alias("weight"), both.alias("n")))
-        if level:
-            names = {c: f"all_{c}" for c in ("toxic", "ordinary", "toxic_kinds", "ordinary_kinds", "ratio")}
-            parents = rated.drop(*above).withColumnsRenamed({**names, "unit": "parent"})
-    return found[0].union(found[1]).union(found[2])
+            toxic = np.asarray(batch.column(1)) == 1
+            for start, sizes, words in _hashed_words(batch.column(0)):
+                before = np.roll(words, 1)
+                before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0  # a text's first word follows nothing
+                label = np.repeat(toxic[start : start + len(sizes)], sizes)
+                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(before), pa.array(label)], ["word", "before", "toxic"])
+
+    return labelled.select("text", "toxic").mapInArrow(run, "word long, before long, toxic boolean")
+
+
+def _weights(counts: DataFrame) -> tuple[DataFrame, float]:
+    """``(word, weight, n)`` of each word of ``counts``, and the weight of a word that it lacks."""
+    classes = ("toxic", "ordinary")
+    sums = counts.agg(*(F.sum(c).alias(c) for c in classes), *(F.count_if(F.col(c) > 0).alias(f"{c}_words") for c in classes)).first()
+    both = F.col("toxic") + F.col("ordinary")
+    if not (sums["toxic"] and sums["ordinary"]):
+        return counts.select("word", F.lit(0.0).alias("weight"), both.alias("n")), 0.0
+    freed = {c: DISCOUNT * sums[f"{c}_words"] / sums[c] for c in classes}
+    shared = (both + 0.5) / (sums["toxic"] + sums["ordinary"] + 0.5)
+
+    def likelihood(c: str) -> Column:
+        return F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / sums[c] + freed[c] * shared
+
+    weight = F.log(1 - TOXIC_SHARE + TOXIC_SHARE * likelihood("toxic") / likelihood("ordinary"))
+    unseen = float(np.log(1 - TOXIC_SHARE + TOXIC_SHARE * freed["toxic"] / freed["ordinary"]))
+    return counts.select("word", weight.alias("weight"), both.alias("n")), unseen
+
+
+def _common_words(weights: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], bool]:
+    """The most frequent words, ``COMMON_WORDS`` at most, and whether these are all."""
+    size = F.floor(F.log2("n")).alias("size")
+    sizes = sorted(((r["size"], r["count"]) for r in weights.groupBy(size).count().collect()), reverse=True)
+    fitting = np.cumsum([count for _, count in sizes]) <= COMMON_WORDS
+    least = min((size for (size, _), fits in zip(sizes, fitting, strict=True) if fits), default=64)
+    table = weights.where(size >= least).select("word", "weight").toArrow()
+    words, values = np.asarray(table["word"]), np.asarray(table["weight"])
+    order = np.argsort(words)
+    return (words[order], values[order]), bool(fitting.all())
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``id_col``, ``toxic`` 0 or 1) marks.
 
     All labelled texts count, but for one in ``CALIBRATION_PARTS`` by a hash of the text: from those
-    about ``CALIBRATION_ROWS`` at most, picked by a hash of id and text, set the curve.  All words and stems stay in the written table of
-    weights; of the words in each of ``COMMON_SLOTS`` hash slots, the most frequent one is common.
+    about ``CALIBRATION_ROWS`` at most, picked by a hash of id and text, set the curve.
     Without texts of both classes every score is the share of toxic texts.
     """
     marks = labels.where(F.col("toxic").isin(0, 1)).select(F.col(id_col).alias("id"), F.col("toxic").cast("int"))
@@ -135,11 +135,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     base = new_run_dir(docs.sparkSession, "toxicity")
     labelled = texts.join(marks, "id")
     held = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_PARTS)) == 0
-    words = write_and_reload(_word_counts(labelled.where(~held)), f"{base}/words")
-    weights = write_and_reload(_log_ratios(words), f"{base}/weights")
-    slots = weights.where("level = 0").groupBy(F.pmod(F.xxhash64("unit"), F.lit(COMMON_SLOTS)))
-    common = slots.agg(F.max_by(F.struct("unit", "weight"), F.struct("n", "unit")).alias("e")).select("e.*").toPandas()
-    model = ToxicityModel(weights, dict(zip(common["unit"].str.encode("utf-8"), common["weight"].tolist(), strict=True)))
+    followed = _followed_words(labelled.where(~held)).distinct().groupBy("word")
+    counts = followed.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("ordinary"))
+    weights, unseen = _weights(write_and_reload(counts, f"{base}/counts"))
+    model = ToxicityModel(weights, *_common_words(weights), unseen)
 
     share = min(1.0, CALIBRATION_ROWS / max(labelled.where(held).count(), 1))
     spread = F.pmod(F.xxhash64("id", "text"), F.lit(SAMPLE_STEPS)) < int(np.ceil(share * SAMPLE_STEPS))
@@ -149,46 +148,45 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     return model
 
 
-def _known_parts(texts: DataFrame, common: dict[bytes, float]) -> DataFrame:
-    """For each text a row with its number of words and the sum of the common ones' weights, and one for each other word."""
+def _text_parts(model: ToxicityModel) -> Callable[[Column], Column]:
+    """A function of a text: its number of words, the sum of their weights, and the words that ``common`` lacks.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place, others, amounts, sizes = [], [], [], []
-            for row, text in enumerate(batch.column(1).cast(pa.binary()).to_pylist()):
-                words = text_words(text)
-                found = [common.get(word) for word in words]
-                rest = Counter([w for w, x in zip(words, found, strict=True) if x is None]) if None in found else {}
-                place += [row] * (1 + len(rest))
-                others += [None, *rest]
-                amounts += [sum([x for x in found if x is not None]) if rest else sum(found), *rest.values()]
-                sizes += [len(words), *[0] * len(rest)]
-            units = pa.array(others, pa.binary()).cast(pa.string())
-            columns = [batch.column(0).take(pa.array(place, pa.int64())), units, pa.array(amounts, pa.float64()), pa.array(sizes, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["text_key", "word", "amount", "size"])
-
-    return texts.mapInArrow(run, "text_key string, word string, amount double, size long")
+    These enter the sum as unseen words; they are left out if ``common`` is complete.
+    """
+    (known, weights), complete, unseen = model.common, model.complete, model.unseen
 
+    @F.pandas_udf("size long, amount double, others array<long>")
+    def parts(texts: pd.Series) -> pd.DataFrame:
+        found = []
+        for _, sizes, words in _hashed_words(pa.array(texts, pa.string())):
+            place = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
+            seen = known[place] == words if len(known) else np.zeros(len(words), bool)
+            values = np.full(len(words), unseen)
+            values[seen] = weights[place[seen]]
+            ends = np.cumsum(sizes)
+            sums = np.diff(np.concatenate([[0.0], np.cumsum(values)])[np.concatenate([[0], ends])])
+            others = [None] * len(sizes) if complete else [w[~s] for w, s in zip(np.split(words, ends[:-1]), np.split(seen, ends[:-1]), strict=True)]
+            found.append(pd.DataFrame({"size": sizes, "amount": sums, "others": others}))
+        return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"size": [], "amount": [], "others": []})
 
-def _with_ratios(docs: DataFrame, model: ToxicityModel, text_col: str) -> DataFrame:
-    """``docs`` with ``RATIO``, the mean log likelihood ratio of the text's words; 0 for a text without words.
+    return parts
 
-    Copies of a text share a key: their sums and their numbers of words grow alike, so the mean stays.
-    """
+
+def _with_ratios(docs: DataFrame, model: ToxicityModel, text_col: str) -> DataFrame:
+    """``docs`` with ``RATIO``, the length-normalised log likelihood ratio; 0 for a text without words."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.withColumn(TEXT_KEY, F.sha2(text, 256))
-    parts = _known_parts(keyed.select(TEXT_KEY, text.alias("text")), model.common)
-    parts = write_and_reload(parts, f"{new_run_dir(docs.sparkSession, 'toxicity')}/parts")
-    rare = parts.where("word is not null")
-    levels = [F.col("word"), *(F.substring("word", 1, size) for size in STEMS)]
-    units = F.explode(F.array(*(F.struct(F.lit(k).alias("level"), u.alias("unit")) for k, u in enumerate(levels))))
-    spelled = rare.select("word").distinct().select("word", units.alias("u")).select("word", "u.*")
-    known = spelled.join(model.weights, ["level", "unit"]).groupBy("word").agg(F.min_by("weight", "level").alias("weight"))
-    weight = F.coalesce("weight", F.lit(float(np.log1p(-TOXIC_SHARE))))  # of a word with no known part
-    rated = rare.join(known, "word", "left").select("text_key", (F.col("amount") * weight).alias("amount"), "size")
-    sums = parts.where("word is null").select("text_key", "amount", "size").union(rated).groupBy("text_key")
-    ratios = sums.agg((F.sum("amount") / F.greatest(F.sum("size"), F.lit(1))).alias(RATIO))
-    return keyed.join(ratios, F.col(TEXT_KEY) == F.col("text_key"), "left").drop(TEXT_KEY, "text_key")
+    parts = _text_parts(model)(text)
+    if model.complete:
+        ratio = F.col(f"{PARTS}.amount") / (F.col(f"{PARTS}.size") + EVEN_WORDS)
+        return docs.withColumn(PARTS, parts).withColumn(RATIO, ratio).drop(PARTS)
+    keyed = docs.withColumn(TEXT_KEY, F.unhex(F.md5(text)))
+    found = keyed.select(F.col(TEXT_KEY).alias("text_key"), parts.alias("p")).select("text_key", "p.*")
+    found = write_and_reload(found, f"{new_run_dir(docs.sparkSession, 'toxicity')}/parts")
+    others = found.select("text_key", F.explode("others").alias("word")).join(model.weights, "word")
+    mended = others.select("text_key", (F.col("weight") - model.unseen).alias("amount"), F.lit(0).alias("size"), F.lit(0).alias("copies"))
+    sums = found.select("text_key", "amount", "size", F.lit(1).alias("copies")).union(mended).groupBy("text_key")
+    ratios = sums.agg((F.sum("amount") / (F.sum("size") + EVEN_WORDS * F.sum("copies"))).alias(RATIO))
+    return keyed.join(ratios.withColumnRenamed("text_key", f"{TEXT_KEY}_2"), F.col(TEXT_KEY) == F.col(f"{TEXT_KEY}_2")).drop(TEXT_KEY, f"{TEXT_KEY}_2")
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:

@@ -232,15 +232,39 @@ def test_toxic_texts_are_told_apart_on_held_out_rows(spark):
     assert kneser_ney_toxicity.fit_toxicity(docs, labels.limit(0)).scores([b"x"]).shape == (1,)
 
 
-def test_words_that_share_a_slot_all_keep_their_weight(spark, monkeypatch):
-    monkeypatch.setattr(kneser_ney_toxicity, "COMMON_SLOTS", 4)
+@pytest.mark.parametrize("held", [1 << 21, 8, 0])
+def test_toxicity_weighs_all_words_however_many_tasks_hold(spark, monkeypatch, held):
+    monkeypatch.setattr(kneser_ney_toxicity, "COMMON_WORDS", held)
     rows = [(k, f"plain{k % 7} word{k % 5} and" + (f" vile{k % 50:02}x" if k % 2 else f" kind{k % 50:02}x"), k % 2) for k in range(600)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = kneser_ney_toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"))
-    kept = {r.unit for r in model.weights.where("level = 0").collect()}
-    assert len(model.common) <= 4 < len(kept) and {"and", "plain0", "word0"} <= kept
+    docs = spark.createDataFrame([*rows, rows[1], rows[1]], "text_key long, text string, toxic int")
+    model = kneser_ney_toxicity.fit_toxicity(docs.limit(600), docs.select("text_key", "toxic").limit(600), "text_key")
+    kept = {r.word: r for r in model.weights.collect()}
+    assert len(model.common[0]) <= held and len(kept) == 7 + 5 + 1 + 50
+
+    used = [r for r in rows if r[0] in _learned(docs)]
+    before = [{(v, w) for _, text, toxic in used if toxic == c for v, w in zip(["", *text.split()], text.split(), strict=False)} for c in (0, 1)]
+    follows = [Counter(w for _, w in pairs) for pairs in before]
+    totals = [sum(c.values()) for c in follows]
+
+    def likelihood(c, word):
+        shared = (follows[0][word] + follows[1][word] + 0.5) / (sum(totals) + 0.5)
+        return max(follows[c][word] - 0.75, 0) / totals[c] + 0.75 * len(follows[c]) / totals[c] * shared
+
+    for word in follows[0] | follows[1]:
+        expected = np.log(0.997 + 0.003 * likelihood(1, word) / likelihood(0, word))
+        assert kept[kneser_ney_toxicity.word_key(word.encode())].weight == pytest.approx(expected)
     found = kneser_ney_toxicity.score_toxicity(docs, model).collect()
-    assert len(found) == 600 and all(r.predicted == r.toxic for r in found)
+    assert len(found) == 602 and all(r.predicted == r.toxic for r in found)
+    ratios = kneser_ney_toxicity._with_ratios(docs, model, "text").collect()
+    for r in ratios[:50]:
+        weights = [kept[kneser_ney_toxicity.word_key(w.encode())].weight for w in r.text.split()]
+        assert r._ratio == pytest.approx(sum(weights) / (len(weights) + 30))
+
+
+def _learned(docs):
+    """Keys of the texts that the word models learn from; the others set the curve."""
+    held = F.pmod(F.xxhash64("text"), F.lit(kneser_ney_toxicity.CALIBRATION_PARTS)) == 0
+    return {r.text_key for r in docs.where(~held).collect()}
 
 
 def test_toxicity_is_learned_from_a_table_ordered_by_class(spark, monkeypatch):
