@@ -38,6 +38,7 @@ CALIBRATION_PARTS = 3
 CALIBRATION_ROWS = 50_000
 SAMPLE_STEPS = 1_000_000_000
 COMMON_WORDS = 1 << 21
+BROADCAST_LABELS = 4_000_000
 SLICE = 256
 TEXT_KEY, PARTS, RATIO = "_text_key", "_parts", "_ratio"
 
@@ -79,7 +80,10 @@ def _hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
 
 
 def _followed_words(labelled: DataFrame) -> DataFrame:
-    """``(word, before, toxic)``: which words follow which in the texts of each class, with some repeats."""
+    """``(word, before, toxic)``: which words follow which in the texts of each class, with repeats.
+
+    32 bits of its hash are enough to tell the words before a word apart.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,9 +92,9 @@ def _followed_words(labelled: DataFrame) -> DataFrame:
                 before = np.roll(words, 1)
                 before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0  # a text's first word follows nothing
                 label = np.repeat(toxic[start : start + len(sizes)], sizes)
-                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(before), pa.array(label)], ["word", "before", "toxic"])
+                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(before.astype(np.int32)), pa.array(label)], ["word", "before", "toxic"])
 
-    return labelled.select("text", "toxic").mapInArrow(run, "word long, before long, toxic boolean")
+    return labelled.select("text", "toxic").mapInArrow(run, "word long, before int, toxic boolean")
 
 
 def _weights(counts: DataFrame) -> tuple[DataFrame, float]:
@@ -128,12 +132,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     All labelled texts count, but for one in ``CALIBRATION_PARTS`` by a hash of the text: from those
     about ``CALIBRATION_ROWS`` at most, picked by a hash of id and text, set the curve.
+    Up to ``BROADCAST_LABELS`` labels go to the texts; with more, both are shuffled by id.
     Without texts of both classes every score is the share of toxic texts.
     """
     marks = labels.where(F.col("toxic").isin(0, 1)).select(F.col(id_col).alias("id"), F.col("toxic").cast("int"))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     base = new_run_dir(docs.sparkSession, "toxicity")
-    labelled = texts.join(marks, "id")
+    labelled = texts.join(F.broadcast(marks) if marks.count() <= BROADCAST_LABELS else marks, "id")
     held = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_PARTS)) == 0
     followed = _followed_words(labelled.where(~held)).distinct().groupBy("word")
     counts = followed.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("ordinary"))
