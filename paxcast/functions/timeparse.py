@@ -61,6 +61,12 @@ def utc_month(ts: Column | str) -> Column:
     return F.month(F.date_from_unix_date(day))
 
 
+def start_of_hour(ts: Column | str) -> Column:
+    """The full hour that a timestamp lies in, in UTC."""
+    seconds = F.unix_seconds(_col(ts))
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
 def elapsed_minutes(start: Column | str, end: Column | str) -> Column:
     """Whole minutes from ``start`` to ``end``, truncated toward zero (-90 s gives -1).
 

@@ -6,10 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxcast import preset
+from paxcast.functions.timeparse import start_of_hour
 from paxcast.operators import cleaning, deliveries, encoding, features, models
 from paxcast.plans import model_jobs, reference_sql
 from paxcast.sources.movements import read_test, read_train
@@ -102,11 +103,6 @@ def forecast_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_by_segment(write_and_reload(scored, new_run_dir(spark, "scored-segments")))
 
 
-def _start_of_hour(time: Column) -> Column:
-    seconds = F.unix_seconds(time)
-    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
-
-
 def hourly_load(model: PipelineModel, feed: DataFrame) -> DataFrame:
     """Expected and actual local passengers per scheduled hour and direction.
 
@@ -117,7 +113,7 @@ def hourly_load(model: PipelineModel, feed: DataFrame) -> DataFrame:
     movements = features.schedulable(features.featurize(cleaning.filter_required(current)))
     return (
         model.transform(movements)
-        .groupBy(_start_of_hour(F.col("sched_ts")).alias("sched_hour"), "is_arrival")
+        .groupBy(start_of_hour("sched_ts").alias("sched_hour"), "is_arrival")
         .agg(
             F.count(F.lit(1)).alias("n_flights"),
             F.sum(preset.SEATS).alias("seats"),
