@@ -196,7 +196,7 @@ def test_rewordings_and_short_items_are_found_as_by_comparing_all(spark):
     for k, item in enumerate(items):
         for kept in (0.6, 0.7, 0.8, 1.0):
             body, answer = item[:-5], item[-5:]
-            changed = rng.permutation(len(body))[: int((1 - kept) * len(item))] if len(item) >= 8 else []
+            changed = rng.permutation(len(body))[: int((1 - kept) * len(item))]
             body = [rng.choice(words) if i in changed else w for i, w in enumerate(body)]
             docs.append((len(docs), k, [*rng.choice(words, rng.integers(20, 90)), *body, *answer, *rng.choice(words, 60)]))
     numbers = {w: k for k, w in enumerate({w for item in items for w in item})}
