@@ -3,7 +3,7 @@
 Most words of a corpus come back again and again.  A text is cut before every single space that
 stands between two other characters; no token of a byte-level or white-space-dropping tokenizer
 crosses such a cut, so each distinct piece is encoded once and its ids are looked up after that.
-Plain byte-level files have a faster encoder, which needs no such table.
+Plain byte-level files and files that mark word ends have faster encoders, which need no such table.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from functools import lru_cache
 import numpy as np
 
 from paxcast.llm.byte_level import ByteLevelTokenizer, is_byte_level
+from paxcast.llm.word_ends import WordEndTokenizer, marks_word_ends
 
 KEPT_PIECES = 1_000_000
 CUT = re.compile(r"(?<=\S)(?= \S)")
@@ -59,8 +60,10 @@ class TokenIds:
 
 
 @lru_cache(maxsize=2)
-def token_ids(tokenizer_path: str) -> TokenIds | ByteLevelTokenizer:
+def token_ids(tokenizer_path: str) -> TokenIds | ByteLevelTokenizer | WordEndTokenizer:
     """One encoder for each tokenizer file and Python process."""
     with open(tokenizer_path, encoding="utf-8") as file:
-        plain = is_byte_level(json.load(file))
-    return ByteLevelTokenizer(tokenizer_path) if plain else TokenIds(tokenizer_path)
+        settings = json.load(file)
+    if is_byte_level(settings):
+        return ByteLevelTokenizer(tokenizer_path)
+    return WordEndTokenizer(tokenizer_path) if marks_word_ends(settings) else TokenIds(tokenizer_path)

@@ -27,7 +27,8 @@ def odd(spark):
 @pytest.mark.parametrize("name", [jobs.WORD_TOKENIZER, jobs.BYTE_TOKENIZER])
 def test_ids_equal_those_of_the_whole_text(name):
     plain = Tokenizer.from_file(jobs.tokenizer_path(name))
-    texts = [*ODD_TEXTS, "see <|endoftext|> here", "a<|endoftext|>b <|startoftext|>", "it's 1234\n\n\tnaïve 😀  --- x" * 50]
+    letters = "ΟΔΟΣ Σ İstanbul e\u0301 \u0301 ½²Ⅷ x\x1cy\x85z a_b Å\u0378b \u0558 \U00016ea0x"
+    texts = [*ODD_TEXTS, letters, "see <|endoftext|> here", "a<|endoftext|>b <|startoftext|>", "it's 1234\n\n\tnaïve 😀  --- x" * 50]
     for text, ids, same in zip(texts, token_ids(jobs.tokenizer_path(name)).encode(texts), TokenIds(jobs.tokenizer_path(name)).encode(texts), strict=True):
         assert ids == same
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
