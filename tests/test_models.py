@@ -180,6 +180,27 @@ def test_fits_share_the_dealt_rows_without_a_shuffle(spark):
     assert models.partitions_for(1) == 1 and models.partitions_for(10 * models.FIT_ROWS + 1) == 11
 
 
+@pytest.fixture(scope="module")
+def repeated_rows(spark):
+    rows = spark.range(6000).selectExpr("id % 7 AS a", "id % 4 AS b", "CAST(id % 3 AS INT) AS fold", "CAST(id % 7 * (id % 4) + id % 11 AS DOUBLE) AS label")
+    return VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+
+
+def test_boosted_fits_on_combined_rows_score_like_single_rows(spark, repeated_rows):
+    def make(c):
+        return models.estimator_for("gbt", c)
+
+    grid = [models.Candidate(5, 3, 32)]
+    single = models.fold_scores(make, grid, repeated_rows, 3)
+    with models.combined_once(repeated_rows, "fold") as rows:
+        assert rows.count() == 7 * 4 * 3
+        combined = models.fold_scores(make, grid, rows, 3)
+        got = _predict(models.fit(make(grid[0]), rows), repeated_rows)
+    assert [s.n_rows for s in combined] == [s.n_rows for s in single] == [2000] * 3
+    assert [s.rmse for s in combined] == pytest.approx([s.rmse for s in single], rel=1e-9)
+    assert got == pytest.approx(_predict(make(grid[0]).fit(repeated_rows), repeated_rows))
+
+
 SCORES = """
 import sys, tempfile
 from pyspark.sql import SparkSession
