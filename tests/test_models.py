@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paxcast import preset
 from paxcast.operators import models, sampling
-from paxcast.plans.forecast import ForecastConfig, model_input, prepare, run_forecast
+from paxcast.plans.forecast import ForecastConfig, model_input, prepare, rows_to_fit, run_forecast
 from paxcast.plans.run_options import config_from_options
 from paxcast.sources.movements import read_test, read_train
 
@@ -201,6 +201,13 @@ def test_boosted_fits_on_combined_rows_score_like_single_rows(spark, repeated_ro
     assert got == pytest.approx(_predict(make(grid[0]).fit(repeated_rows), repeated_rows))
 
 
+@pytest.mark.parametrize("categorical,combined", [([], True), (["airline"], False)])
+def test_a_boosted_run_combines_rows_of_numeric_inputs(repeated_rows, categorical, combined):
+    table = repeated_rows.withColumn("split", F.lit("train"))
+    with rows_to_fit(table, ForecastConfig(algorithm="gbt"), categorical) as rows:
+        assert rows.count() == (7 * 4 * 3 if combined else 6000)
+
+
 SCORES = """
 import sys, tempfile
 from pyspark.sql import SparkSession
