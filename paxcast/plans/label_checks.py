@@ -52,15 +52,15 @@ def expected_by_others(feed: DataFrame, folds: int = FOLDS) -> DataFrame:
     if not present:
         return table.select(*result, F.lit(0.0).alias("expected"))
 
-    with models.dealt_once(table) as dealt:
+    with models.combined_once(table, "fold") as combined:
 
         def judge(fold: int) -> DataFrame:
-            model = models.estimator_for("gbt", BOOSTED_CANDIDATE).fit(dealt.where(F.col("fold") != fold))
-            return model.transform(dealt.where(F.col("fold") == fold)).select(*result, F.col("prediction").alias("expected"))
+            model = models.fit(models.estimator_for("gbt", BOOSTED_CANDIDATE), combined.where(F.col("fold") != fold))
+            return model.transform(table.where(F.col("fold") == fold)).select(*result, F.col("prediction").alias("expected"))
 
         with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
             judged = reduce(DataFrame.union, pool.map(judge, present))
-        return write_and_reload(judged, new_run_dir(feed.sparkSession, "label-check"))
+    return write_and_reload(judged, new_run_dir(feed.sparkSession, "label-check"))
 
 
 def suspect_passenger_counts(spark: SparkSession, data_dir: str) -> DataFrame:
