@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxcast import preset
@@ -133,36 +132,41 @@ def hourly_passenger_load(spark: SparkSession, data_dir: str) -> DataFrame:
 BACKTEST_SCHEMA = "quarter_start date, n_train bigint, n_scored bigint, mean_rmse double, model_rmse double"
 
 
+def _quarter_start(instant: str) -> Column:
+    """First day of the calendar quarter (UTC) that holds a point in time."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+    return F.make_date(F.year(day), F.quarter(day) * 3 - 2, F.lit(1))
+
+
 def backtest(spark: SparkSession, feed: DataFrame, fits_at_once: int = FITS_AT_ONCE) -> DataFrame:
     """For each calendar quarter: the error of boosted trees that knew only what was known before it.
 
     A quarter's model is trained on the cleaned rows both scheduled and loaded before the quarter
-    starts, and scores all rows scheduled in it.  The rows are prepared and dealt once for all
+    starts, and scores all rows scheduled in it.  The rows are prepared and combined once for all
     quarters.  Quarters without training or scored rows are left out.
     """
     rows = features.schedulable(features.featurize(cleaning.clean(feed)))
-    quarter = F.make_date(F.year("day"), F.quarter("day") * 3 - 2, F.lit(1))
     rows = rows.withColumns({
-        "day": F.date_from_unix_date(F.floor(F.unix_seconds("sched_ts") / 86400).cast("int")),
+        "quarter": _quarter_start("sched_ts"),
+        "loaded_quarter": _quarter_start("loaded_at"),
         preset.LABEL: F.col(preset.LABEL).cast("double"),
     })
-    vectors = encoding.assembler(preset.NUMERIC_PRESET).transform(rows.withColumn("quarter", quarter))
-    columns = [preset.KEY, "quarter", "loaded_at", "features", preset.LABEL]
-    table = write_and_reload(vectors.select(*columns), new_run_dir(spark, "backtest-input"))
-    quarters = [r.quarter for r in table.select("quarter").distinct().orderBy("quarter").collect()]  # bounded by the time span
+    columns = ["quarter", "loaded_quarter", "features", preset.LABEL]
+    vectors = encoding.assembler(preset.NUMERIC_PRESET).transform(rows).select(*columns)
 
-    with models.dealt_once(table) as dealt:
+    with models.combined_once(vectors, "quarter", "loaded_quarter") as combined:
+        quarters = [r.quarter for r in combined.select("quarter").distinct().orderBy("quarter").collect()]  # bounded by the time span
 
         def score(start):
-            begin = datetime(start.year, start.month, 1, tzinfo=timezone.utc)
-            known = dealt.where((F.col("quarter") < F.lit(start)) & (F.unix_micros("loaded_at") < int(begin.timestamp()) * 1_000_000))
-            n_train, mean = known.agg(F.count(F.lit(1)), F.avg(preset.LABEL)).first()
+            known = combined.where((F.col("quarter") < F.lit(start)) & (F.col("loaded_quarter") < F.lit(start)))
+            n_train, total = known.agg(F.sum(models.WEIGHT), F.sum(models.TOTAL)).first()
             if not n_train:
                 return None
-            model = models.estimator_for("gbt", model_jobs.BOOSTED_CANDIDATE).fit(known)
-            errors = [F.col(preset.LABEL) - guess for guess in (F.lit(mean), F.col("prediction"))]
-            scored = model.transform(dealt.where(F.col("quarter") == F.lit(start)))
-            return start, n_train, *scored.agg(F.count(F.lit(1)), *[F.sqrt(F.avg(e * e)) for e in errors]).first()
+            model = models.fit(models.estimator_for("gbt", model_jobs.BOOSTED_CANDIDATE), known)
+            scored = model.transform(combined.where(F.col("quarter") == F.lit(start)))
+            n_scored, model_rmse = models.size_and_rmse(scored)
+            _, mean_rmse = models.size_and_rmse(scored, prediction=F.lit(total / n_train))
+            return start, int(n_train), *scored.agg(n_scored, mean_rmse, model_rmse).first()
 
         with ThreadPoolExecutor(fits_at_once) as pool:
             results = [r for r in pool.map(score, quarters) if r is not None]
