@@ -30,6 +30,8 @@ N_FIELDS = len(preset.MOVEMENT_FIELDS)
 _INTEGER = r"^-?[0-9]+$"
 _RAW_SCHEMA = ", ".join(f"f{i} string" for i in range(N_FIELDS)) + ", wrong string"
 _PARSING = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "wrong", "maxCharsPerColumn": "-1"}
+#: The parser makes room for its greatest number of fields anew for each line.
+_FEW_FIELDS = 64
 
 
 def normalize_name(name: Column) -> Column:
@@ -73,10 +75,9 @@ def export_lines(files: DataFrame, keep: list[str]) -> DataFrame:
 
     A trailing carriage return is removed from every line, a byte-order mark from the header.
     """
-    lines = F.split(F.col("value"), "\n", -1)
-    exploded = files.select(
-        *keep, F.element_at(lines, 1).alias("header"), F.posexplode(lines).alias("pos", "line")
-    )
+    # The header is taken before the lines are parted: beside them it would be looked for once a line.
+    headed = files.select(*keep, F.substring_index("value", "\n", 1).alias("header"), "value")
+    exploded = headed.select(*keep, "header", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
     return _clear_ends(exploded.withColumn("line_no", (F.col("pos") + 1).cast("bigint")), keep)
 
 
@@ -115,7 +116,9 @@ def large_file_lines(spark: SparkSession, path: str, keep: list[str], folder: st
 
 def parsed_fields(line: Column) -> Column:
     """The line's fields ``f0`` to ``f15``; ``wrong`` holds the line when their number is another."""
-    return F.from_csv(line, _RAW_SCHEMA, _PARSING)
+    commas = F.length(line) - F.length(F.replace(line, F.lit(",")))
+    few = F.from_csv(line, _RAW_SCHEMA, _PARSING | {"maxColumns": str(_FEW_FIELDS)})
+    return F.when(commas < _FEW_FIELDS, few).otherwise(F.from_csv(line, _RAW_SCHEMA, _PARSING))
 
 
 def line_status(line_no: Column, line: Column) -> Column:
@@ -129,10 +132,9 @@ def line_status(line_no: Column, line: Column) -> Column:
 
 
 def _typed(raw: Column, dtype: str) -> Column:
-    text = F.nullif(raw, F.lit(""))
     if dtype == "int":
-        return F.when(text.rlike(_INTEGER), text.try_cast("int"))
-    return text
+        return F.when(raw.rlike(_INTEGER), raw.try_cast("int"))
+    return F.when(raw != "", raw)
 
 
 def tag_lines(lines: DataFrame) -> DataFrame:
@@ -146,17 +148,15 @@ def parse_lines(tagged: DataFrame, keep: list[str]) -> DataFrame:
     Output: ``keep``, ``line_no`` and the sixteen movement columns.  Empty fields are
     NULL; an integer field that is not a decimal integer is NULL; text is verbatim.
     """
-    ok = tagged.where(F.col("status") == "ok")
-    raw = parsed_fields(F.col("line"))
-    fields = F.array(*[raw[f"f{i}"] for i in range(N_FIELDS)])
     names, _ = normalize_header(F.col("header"))
-    staged = ok.select(*keep, "line_no", fields.alias("_fields"), names.alias("_names"))
-    cols = []
-    for name, dtype in preset.MOVEMENT_FIELDS:
-        value = F.get(F.col("_fields"), F.array_position(F.col("_names"), name) - 1)
-        kind = "int" if dtype.typeName() == "integer" else "string"
-        cols.append(_typed(value, kind).alias(name))
-    return staged.select(*keep, "line_no", *cols)
+    # Each line is parsed once, in a step of its own, and its fields are taken from the result.
+    parsed = tagged.where(F.col("status") == "ok").select(*keep, "line_no", "header", parsed_fields(F.col("line")).alias("_raw"))
+    fields = F.array(*[F.col(f"_raw.f{i}") for i in range(N_FIELDS)])
+    staged = parsed.select(*keep, "line_no", fields.alias("_fields"), names.alias("_names"))
+    placed = {name: F.get("_fields", F.array_position("_names", name) - 1) for name in preset.MOVEMENT_COLUMNS}
+    texts = staged.select(*keep, "line_no", *[value.alias(name) for name, value in placed.items()])
+    kinds = {name: "int" if dtype.typeName() == "integer" else "string" for name, dtype in preset.MOVEMENT_FIELDS}
+    return texts.select(*keep, "line_no", *[_typed(F.col(name), kind).alias(name) for name, kind in kinds.items()])
 
 
 def rejected_lines(tagged: DataFrame, keep: list[str]) -> DataFrame:
