@@ -184,6 +184,15 @@ def test_time_text_with_a_trailing_newline_is_no_time(spark):
         assert found[0] is None and found[1] is not None
 
 
+@pytest.mark.parametrize("seconds", ["never", "optional", "required"])
+def test_time_text_is_searched_once(spark, seconds):
+    iso = ["2016-02-03", "2016-02-03T17:45", "2016-02-03T17:45:00Z", "", "17:45", "3.2.2016 7:05:10:00:00"]
+    df = spark.createDataFrame([(x,) for x in iso], "x string").select(timeparse.parse_day_first("x", seconds).alias("t"))
+    plan = df._jdf.queryExecution().analyzed().toString().lower()
+    assert plan.count("regexp_replace") + plan.count("rlike") == 1
+    assert df.where("t IS NOT NULL").count() == 0
+
+
 @pytest.mark.parametrize("partitions", ["1", "7", "64"])
 def test_rank_counts_equals_window_numbering(spark, partitions):
     # Columns of very different widths, many tied counts and a one-value column, so that
