@@ -76,14 +76,18 @@ def export_lines(files: DataFrame, keep: list[str]) -> DataFrame:
     A trailing carriage return is removed from every line, a byte-order mark from the header.
     """
     # The header is taken before the lines are parted: beside them it would be looked for once a line.
-    headed = files.select(*keep, F.substring_index("value", "\n", 1).alias("header"), "value")
+    headed = files.select(*keep, _clear_header(F.substring_index("value", "\n", 1)).alias("header"), "value")
     exploded = headed.select(*keep, "header", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
     return _clear_ends(exploded.withColumn("line_no", (F.col("pos") + 1).cast("bigint")), keep)
 
 
+def _clear_header(header: Column) -> Column:
+    return F.regexp_replace(header, "^\ufeff|\r$", "")
+
+
 def _clear_ends(lines: DataFrame, keep: list[str]) -> DataFrame:
-    header, line = F.regexp_replace("header", "^\ufeff|\r$", ""), F.regexp_replace("line", "\r$", "")
-    return lines.select(*keep, header.alias("header"), "line_no", line.alias("line"))
+    line = F.when(F.contains("line", F.lit("\r")), F.regexp_replace("line", "\r$", "")).otherwise(F.col("line"))
+    return lines.select(*keep, "header", "line_no", line.alias("line"))
 
 
 def large_file_lines(spark: SparkSession, path: str, keep: list[str], folder: str) -> DataFrame:
@@ -108,7 +112,7 @@ def large_file_lines(spark: SparkSession, path: str, keep: list[str], folder: st
     in_file = Window.partitionBy("__file").orderBy("__part")
     earlier = F.sum("__size").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
     parts = parts.select(
-        "__file", "__part", "__first", F.coalesce(earlier, F.lit(0)).alias("__earlier"), F.first("__line").over(in_file).alias("header")
+        "__file", "__part", "__first", F.coalesce(earlier, F.lit(0)).alias("__earlier"), _clear_header(F.first("__line").over(in_file)).alias("header")
     )
     number = F.col("__earlier") + F.col("__place") - F.col("__first") + 1
     return _clear_ends(lines.join(parts, ["__file", "__part"]).withColumn("line_no", number), keep)
@@ -142,19 +146,30 @@ def tag_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("status", line_status(F.col("line_no"), F.col("line")))
 
 
+def header_places(lines: DataFrame) -> DataFrame:
+    """``(_header, _places)``: each different header, and where it has the movement columns (1-based, 0: nowhere).
+
+    Files share a few headers; there is one row per file at most.
+    """
+    names, _ = normalize_header(F.col("_header"))
+    named = lines.select(F.col("header").alias("_header")).distinct().select("_header", names.alias("_names"))
+    return named.select("_header", F.array(*[F.array_position("_names", name) for name in preset.MOVEMENT_COLUMNS]).alias("_places"))
+
+
 def parse_lines(tagged: DataFrame, keep: list[str]) -> DataFrame:
     """Typed movement rows of the ``ok`` lines, columns placed by header name.
 
     Output: ``keep``, ``line_no`` and the sixteen movement columns.  Empty fields are
     NULL; an integer field that is not a decimal integer is NULL; text is verbatim.
     """
-    names, _ = normalize_header(F.col("header"))
-    # Each line is parsed once, in a step of its own, and its fields are taken from the result.
-    parsed = tagged.where(F.col("status") == "ok").select(*keep, "line_no", "header", parsed_fields(F.col("line")).alias("_raw"))
+    good = tagged.where(F.col("status") == "ok")
+    # Each line is parsed once, below the join: conditions on its fields stay above and do not parse it again.
+    parsed = good.select(*keep, "line_no", "header", parsed_fields(F.col("line")).alias("_raw"))
     fields = F.array(*[F.col(f"_raw.f{i}") for i in range(N_FIELDS)])
-    staged = parsed.select(*keep, "line_no", fields.alias("_fields"), names.alias("_names"))
-    placed = {name: F.get("_fields", F.array_position("_names", name) - 1) for name in preset.MOVEMENT_COLUMNS}
-    texts = staged.select(*keep, "line_no", *[value.alias(name) for name, value in placed.items()])
+    staged = parsed.select(*keep, "line_no", "header", fields.alias("_fields"))
+    placed = staged.join(F.broadcast(header_places(good)), F.col("header").eqNullSafe(F.col("_header")))
+    values = {name: F.get("_fields", F.get("_places", F.lit(i)) - 1) for i, name in enumerate(preset.MOVEMENT_COLUMNS)}
+    texts = placed.select(*keep, "line_no", *[value.alias(name) for name, value in values.items()])
     kinds = {name: "int" if dtype.typeName() == "integer" else "string" for name, dtype in preset.MOVEMENT_FIELDS}
     return texts.select(*keep, "line_no", *[_typed(F.col(name), kind).alias(name) for name, kind in kinds.items()])
 

@@ -12,6 +12,7 @@ import os
 import pytest
 
 from paxcast import preset
+from paxcast.operators import cleaning
 from paxcast.plans import export_jobs
 from paxcast.plans.forecast import ForecastConfig
 from paxcast.sources import csv_exports
@@ -179,3 +180,17 @@ def test_exports_are_forecast_from_files_to_predictions(spark, tmp_path):
     assert all(0 < r.prediction < 300 for r in found)
     report = {(r.section, r.name): r.value for r in result.report.collect()}
     assert report["unscheduled", "train_feed"] == 1 and report["count", "test"] == 200
+
+
+def test_cleaning_does_not_parse_lines_again(spark):
+    # Made-up lines under two headers, one of them with the columns in another order.
+    names = [n for n in preset.RAW_HEADER_NAMES if n not in ("Intdom5", "IntDom13")]
+    values = dict(zip(names, ["3.2.2016 7:05", "", "A1 11", "A1", "A", "I", "J", "OSL", "320", "180", "90", "1", "2", "3", "4", "100"]))
+    rows = [(",".join(order), 2, ",".join(values[n] for n in order), "ok") for order in (names, names[::-1])]
+    tagged = spark.createDataFrame(rows, "header string, line_no bigint, line string, status string")
+    cleaned = cleaning.clean(csv_exports.parse_lines(tagged, ["header"]))
+    found = cleaned.select("sched_ts", "actual_ts", "sector", "seats", "label", "pax_intl_dom").collect()
+    assert [tuple(r) for r in found] == [("3.2.2016 7:05", None, "I", 180, 90, 3)] * 2
+    # Lines with few commas and others have a parser each; conditions on the fields add none.
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv(") == 2
