@@ -125,12 +125,16 @@ def parsed_fields(line: Column) -> Column:
     return F.when(commas < _FEW_FIELDS, few).otherwise(F.from_csv(line, _RAW_SCHEMA, _PARSING))
 
 
-def line_status(line_no: Column, line: Column) -> Column:
-    """``header``, ``blank``, ``malformed`` (not 16 fields) or ``ok``."""
+def line_status(line_no: Column, line: Column, wrong: Column | None = None) -> Column:
+    """``header``, ``blank``, ``malformed`` (not 16 fields) or ``ok``.
+
+    ``wrong`` tells of a line parsed before whether its number of fields is another.
+    """
+    wrong = parsed_fields(line)["wrong"].isNotNull() if wrong is None else wrong
     return (
         F.when(line_no == 1, "header")
         .when(F.trim(line) == "", "blank")
-        .when(parsed_fields(line)["wrong"].isNotNull(), "malformed")
+        .when(wrong, "malformed")
         .otherwise("ok")
     )
 
@@ -141,9 +145,18 @@ def _typed(raw: Column, dtype: str) -> Column:
     return F.when(raw != "", raw)
 
 
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add ``fields`` to lines: the sixteen texts in a line, NULL when their number is another."""
+    # Each line is parsed once, in a step of its own: conditions on its fields do not parse it again.
+    parsed = lines.select("*", parsed_fields(F.col("line")).alias("_raw"))
+    fields = F.array(*[F.col(f"_raw.f{i}") for i in range(N_FIELDS)])
+    return parsed.select(*lines.columns, F.when(F.col("_raw.wrong").isNull(), fields).alias("fields"))
+
+
 def tag_lines(lines: DataFrame) -> DataFrame:
-    """Add ``status`` to numbered lines."""
-    return lines.withColumn("status", line_status(F.col("line_no"), F.col("line")))
+    """Add ``status`` and ``fields`` to numbered lines."""
+    status = line_status(F.col("line_no"), F.col("line"), F.col("fields").isNull())
+    return split_lines(lines).withColumn("status", status)
 
 
 def header_places(lines: DataFrame) -> DataFrame:
@@ -159,14 +172,13 @@ def header_places(lines: DataFrame) -> DataFrame:
 def parse_lines(tagged: DataFrame, keep: list[str]) -> DataFrame:
     """Typed movement rows of the ``ok`` lines, columns placed by header name.
 
+    Lines that bring their ``fields`` are not parsed again.
     Output: ``keep``, ``line_no`` and the sixteen movement columns.  Empty fields are
     NULL; an integer field that is not a decimal integer is NULL; text is verbatim.
     """
     good = tagged.where(F.col("status") == "ok")
-    # Each line is parsed once, below the join: conditions on its fields stay above and do not parse it again.
-    parsed = good.select(*keep, "line_no", "header", parsed_fields(F.col("line")).alias("_raw"))
-    fields = F.array(*[F.col(f"_raw.f{i}") for i in range(N_FIELDS)])
-    staged = parsed.select(*keep, "line_no", "header", fields.alias("_fields"))
+    split = good if "fields" in good.columns else split_lines(good)
+    staged = split.select(*keep, "line_no", "header", F.col("fields").alias("_fields"))
     placed = staged.join(F.broadcast(header_places(good)), F.col("header").eqNullSafe(F.col("_header")))
     values = {name: F.get("_fields", F.get("_places", F.lit(i)) - 1) for i, name in enumerate(preset.MOVEMENT_COLUMNS)}
     texts = placed.select(*keep, "line_no", *[value.alias(name) for name, value in values.items()])

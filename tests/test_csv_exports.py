@@ -93,6 +93,11 @@ def test_ingest_matches_brute_force(spark, export_dir):
     assert bad == {("a.csv", 6), ("a.csv", 7), ("a.csv", 8), ("a.csv", 9), ("a.csv", 12)}
 
 
+def test_ingested_rows_come_from_lines_parsed_before(spark, export_dir):
+    rows, _ = export_jobs.ingest_exports(spark, export_dir[0])
+    assert "from_csv(" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_file_read_in_parts_gives_the_same_rows(spark, export_dir, monkeypatch, tmp_path):
     _, files = export_dir
     files = {**files, "long.csv": [HEADER] + LINES_A[1:] * 40}
