@@ -116,10 +116,12 @@ def forecast_exports(
     rows whose scheduled time does not parse are counted in the report as left out of training.
     """
     keep = keep or ["file_path"]
-    rows, _ = ingest_exports(spark, path, keep)
+    parsed, _ = ingest_exports(spark, path, keep)
+    out = new_run_dir(spark, "export-forecast")
+    # The forecast reads its inputs several times: they are written as rows, so that no line is parsed again.
+    rows = write_and_reload(parsed, f"{out}/rows")
     later = F.coalesce(parse_day_first("sched_ts") >= F.lit(preset.TEST_FROM).cast("timestamp"), F.lit(False))
     config = replace(config or ForecastConfig(algorithm="gbt", parallelism=8), key_columns=[*keep, "line_no"])
-    out = new_run_dir(spark, "export-forecast")
     return run_forecast(
         spark, rows.where(~later), rows.where(later), config, f"{out}/predictions", f"{out}/report"
     )

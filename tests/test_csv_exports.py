@@ -185,6 +185,9 @@ def test_exports_are_forecast_from_files_to_predictions(spark, tmp_path):
     assert all(0 < r.prediction < 300 for r in found)
     report = {(r.section, r.name): r.value for r in result.report.collect()}
     assert report["unscheduled", "train_feed"] == 1 and report["count", "test"] == 200
+    # The inputs are read several times, as written rows: neither parsed nor joined to their headers again.
+    plan = result.prepared.train._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_csv(" not in plan and "Join" not in plan
 
 
 def test_cleaning_does_not_parse_lines_again(spark):
